@@ -9,8 +9,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerwise.operators import ingest, rollups
-from ledgerwise.sources import raw
+from pyspark.sql import functions as F
+
+from ledgerwise.operators import (categorizer, ingest, market, phrases, quality, rankings,
+                                  reports, requests, rollups, watchlists)
+from ledgerwise.session import fresh_work_dir
+from ledgerwise.sources import raw, report_tables, state_documents
 
 # Fixed run parameters of the report queries.
 REPORT_DATE = "2025-01-01"
@@ -21,16 +25,21 @@ PERIOD_TO = "2024-12-31"
 
 # ---- typed inputs (de-duplicated, amounts and dates read, raw labels kept) -----------------
 
-def _expenses(spark, root) -> DataFrame:
-    return ingest.typed_expenses(raw.expense_entries(spark, root))
+_LABEL_TOTALS = ["account_id", "raw_label", "amount"]
+_DATED = ["account_id", "entry_date", "amount"]
+_GOALS = ["account_id", "seq", "raw_label", "deposit", "target"]
+
 
+def _expenses(spark, root, columns=None) -> DataFrame:
+    return ingest.typed_expenses(raw.expense_entries(spark, root), columns)
 
-def _income(spark, root) -> DataFrame:
-    return ingest.typed_income(raw.income_entries(spark, root))
 
+def _income(spark, root, columns=None) -> DataFrame:
+    return ingest.typed_income(raw.income_entries(spark, root), columns)
 
-def _savings(spark, root) -> DataFrame:
-    return ingest.typed_savings(raw.savings_entries(spark, root))
+
+def _savings(spark, root, columns=None) -> DataFrame:
+    return ingest.typed_savings(raw.savings_entries(spark, root), columns)
 
 
 # ---- ingest ----------------------------------------------------------------------------
@@ -50,25 +59,26 @@ def ingest_savings_ledger(spark: SparkSession, root: str) -> DataFrame:
 # ---- rollups ---------------------------------------------------------------------------
 
 def income_by_source(spark, root):
-    return rollups.income_by_source(_income(spark, root))
+    return rollups.income_by_source(_income(spark, root, _LABEL_TOTALS))
 
 
 def expenses_by_category(spark, root):
-    return rollups.expenses_by_category(_expenses(spark, root))
+    return rollups.expenses_by_category(_expenses(spark, root, _LABEL_TOTALS))
 
 
 def savings_by_goal(spark, root):
-    return rollups.savings_by_goal(_savings(spark, root))
+    return rollups.savings_by_goal(_savings(spark, root, _GOALS))
 
 
 def account_balance(spark, root):
-    return rollups.account_balance(_expenses(spark, root), _income(spark, root),
-                                   _savings(spark, root))
+    return rollups.account_balance(_expenses(spark, root, _DATED), _income(spark, root, _DATED),
+                                   _savings(spark, root, ["account_id", "entry_date", "deposit"]))
 
 
 def account_balance_in_period(spark, root):
-    return rollups.account_balance_in_period(_expenses(spark, root), _income(spark, root),
-                                             _savings(spark, root), PERIOD_FROM, PERIOD_TO)
+    return rollups.account_balance_in_period(
+        _expenses(spark, root, _DATED), _income(spark, root, _DATED),
+        _savings(spark, root, ["account_id", "entry_date", "deposit"]), PERIOD_FROM, PERIOD_TO)
 
 
 def goal_progress(spark, root):
@@ -76,16 +86,17 @@ def goal_progress(spark, root):
 
 
 def monthly_cashflow(spark, root):
-    return rollups.monthly_cashflow(_expenses(spark, root), _income(spark, root))
+    return rollups.monthly_cashflow(_expenses(spark, root, _DATED), _income(spark, root, _DATED))
 
 
 def account_month_statement(spark, root):
-    return rollups.account_month_statement(_expenses(spark, root), _income(spark, root),
-                                           _savings(spark, root))
+    return rollups.account_month_statement(
+        _expenses(spark, root, _DATED), _income(spark, root, _DATED),
+        _savings(spark, root, ["account_id", "entry_date", "deposit"]))
 
 
 def commitment_risk(spark, root):
-    return rollups.commitment_risk(_expenses(spark, root), _income(spark, root))
+    return rollups.commitment_risk(_expenses(spark, root, _DATED), _income(spark, root, _DATED))
 
 
 def income_concentration(spark, root):
@@ -97,11 +108,13 @@ def savings_overview(spark, root):
 
 
 def monthly_category_spend(spark, root):
-    return rollups.monthly_category_spend(_expenses(spark, root))
+    return rollups.monthly_category_spend(
+        _expenses(spark, root, ["account_id", "entry_date", "raw_label", "amount"]))
 
 
 def fleet_category_monthly(spark, root):
-    return rollups.fleet_category_monthly(_expenses(spark, root))
+    return rollups.fleet_category_monthly(
+        _expenses(spark, root, ["account_id", "entry_date", "raw_label", "amount"]))
 
 
 def approx_category_spend_quantiles(spark, root):
@@ -110,3 +123,260 @@ def approx_category_spend_quantiles(spark, root):
 
 def approx_active_accounts(spark, root):
     return rollups.approx_active_accounts(ingest_expense_ledger(spark, root))
+
+
+# ---- rankings ----------------------------------------------------------------------------
+
+def goal_running_total(spark, root):
+    return rankings.goal_running_total(ingest_savings_ledger(spark, root))
+
+
+def top_expense_categories(spark, root):
+    return rankings.top_expense_categories(expenses_by_category(spark, root), k=5)
+
+
+def expense_distribution(spark, root):
+    return rankings.expense_distribution(expenses_by_category(spark, root), k=10)
+
+
+def last_n_months(spark, root):
+    return rankings.last_n_months(monthly_cashflow(spark, root), n=12)
+
+
+def recent_income(spark, root):
+    return rankings.recent_income(
+        _income(spark, root, ["account_id", "seq", "entry_date", "amount"]), n=3)
+
+
+def ranked_breakdown(spark, root):
+    return rankings.ranked_breakdown(expenses_by_category(spark, root),
+                                     income_by_source(spark, root))
+
+
+def expense_attention_points(spark, root):
+    return rankings.expense_attention_points(expenses_by_category(spark, root),
+                                             account_balance(spark, root), k=3)
+
+
+def nearest_goal(spark, root):
+    return rankings.nearest_goal(goal_progress(spark, root))
+
+
+# ---- reports -----------------------------------------------------------------------------
+
+def ledger_overview(spark, root):
+    return reports.ledger_overview(income_by_source(spark, root), expenses_by_category(spark, root),
+                                   savings_by_goal(spark, root), REPORT_DATE)
+
+
+def transaction_detail(spark, root):
+    return reports.transaction_detail(ingest_expense_ledger(spark, root),
+                                      ingest_income_ledger(spark, root))
+
+
+def savings_detail(spark, root):
+    return reports.savings_detail(ingest_savings_ledger(spark, root))
+
+
+def category_summary(spark, root):
+    return reports.category_summary(income_by_source(spark, root),
+                                    expenses_by_category(spark, root))
+
+
+def goal_summary(spark, root):
+    return reports.goal_summary(goal_progress(spark, root))
+
+
+def totals_summary(spark, root):
+    return reports.totals_summary(account_balance(spark, root))
+
+
+def display_amounts(spark, root):
+    return reports.display_amounts(goal_progress(spark, root))
+
+
+def _ledger_counts(spark, root):
+    exp = _expenses(spark, root, ["account_id"]).groupBy("account_id") \
+        .agg(F.count(F.lit(1)).alias("expense_rows"))
+    inc = _income(spark, root, ["account_id"]).groupBy("account_id") \
+        .agg(F.count(F.lit(1)).alias("income_rows"))
+    return exp.join(inc, "account_id", "full").na.fill(0, ["expense_rows", "income_rows"])
+
+
+def financial_context(spark, root):
+    return reports.financial_context(account_balance(spark, root),
+                                     top_expense_categories(spark, root),
+                                     recent_income(spark, root), commitment_risk(spark, root),
+                                     _ledger_counts(spark, root))
+
+
+def report_brief(spark, root):
+    return reports.report_brief(account_balance(spark, root), income_concentration(spark, root),
+                                savings_overview(spark, root),
+                                expense_attention_points(spark, root), nearest_goal(spark, root),
+                                ranked_breakdown(spark, root), goal_progress(spark, root))
+
+
+# ---- market and watchlists ---------------------------------------------------------------
+
+def load_price_bars(spark, root):
+    return market.load_price_bars(raw.price_bars(spark, root))
+
+
+def normalized_watchlists(spark, root):
+    return watchlists.normalized_watchlists(raw.watchlists(spark, root))
+
+
+def price_moves(spark, root):
+    return market.price_moves(load_price_bars(spark, root))
+
+
+def latest_quotes(spark, root):
+    return market.latest_quotes(normalized_watchlists(spark, root), load_price_bars(spark, root),
+                                QUOTE_DATE)
+
+
+def quote_trend(spark, root):
+    return market.quote_trend(latest_quotes(spark, root))
+
+
+def price_history(spark, root):
+    return market.price_history(normalized_watchlists(spark, root), load_price_bars(spark, root),
+                                raw.instruments(spark, root), QUOTE_DATE, months=6)
+
+
+def watchlist_popularity(spark, root):
+    return market.watchlist_popularity(normalized_watchlists(spark, root),
+                                       raw.instruments(spark, root), load_price_bars(spark, root))
+
+
+def watchlist_additions(spark, root):
+    return watchlists.watchlist_additions(normalized_watchlists(spark, root),
+                                          raw.ledger_requests(spark, root),
+                                          raw.instruments(spark, root))
+
+
+def watchlist_removals(spark, root):
+    return watchlists.watchlist_removals(normalized_watchlists(spark, root),
+                                         raw.ledger_requests(spark, root))
+
+
+# ---- maintenance requests -----------------------------------------------------------------
+
+def strict_amount_check(spark, root):
+    return requests.strict_amount_check(raw.ledger_requests(spark, root))
+
+
+def replace_fixed_salary(spark, root):
+    return requests.replace_fixed_salary(ingest_income_ledger(spark, root),
+                                         raw.ledger_requests(spark, root))
+
+
+def delete_labels(spark, root):
+    return requests.delete_labels(
+        ingest.clean_expenses(raw.expense_entries(spark, root)),
+        ingest.clean_income(raw.income_entries(spark, root)),
+        ingest.clean_savings(raw.savings_entries(spark, root)),
+        raw.ledger_requests(spark, root))
+
+
+def create_goals(spark, root):
+    return requests.create_goals(ingest_savings_ledger(spark, root),
+                                 raw.ledger_requests(spark, root)).drop("_entry_date")
+
+
+def post_deposits(spark, root):
+    return requests.post_deposits(ingest_savings_ledger(spark, root), savings_by_goal(spark, root),
+                                  raw.ledger_requests(spark, root))
+
+
+# ---- free-text entries ----------------------------------------------------------------------
+
+def ingest_entry_phrases(spark, root):
+    return phrases.ingest_entry_phrases(raw.entry_phrases(spark, root))
+
+
+def extract_entries_from_phrases(spark, root):
+    return phrases.extract_entries_from_phrases(raw.entry_phrases(spark, root))
+
+
+def learned_entry_categorizer(spark, root):
+    """Train on the expense ledger, save the model, predict expense phrases."""
+    model = categorizer.train_categorizer(ingest_expense_ledger(spark, root))
+    categorizer.save_model(model, fresh_work_dir(spark, "categorizer-model"))
+    return categorizer.predict_categories(model, raw.entry_phrases(spark, root))
+
+
+# ---- quality and audits ---------------------------------------------------------------------
+
+def _raw_ledgers(spark, root):
+    return (raw.expense_entries(spark, root), raw.income_entries(spark, root),
+            raw.savings_entries(spark, root))
+
+
+def ledger_quality_report(spark, root):
+    return quality.ledger_quality_report(*_raw_ledgers(spark, root))
+
+
+def late_entries(spark, root):
+    return quality.late_entries(*_raw_ledgers(spark, root))
+
+
+def suspected_double_imports(spark, root):
+    return quality.suspected_double_imports(ingest_expense_ledger(spark, root))
+
+
+def label_spelling_variants(spark, root):
+    return quality.label_spelling_variants(*_raw_ledgers(spark, root))
+
+
+def canonical_labels(spark, root):
+    exp, inc, sav = _raw_ledgers(spark, root)
+    raws = (exp.select(F.col("category").alias("raw_label"))
+            .union(inc.select(F.col("source").alias("raw_label")))
+            .union(sav.select(F.col("goal").alias("raw_label")))
+            .filter(F.col("raw_label").isNotNull()).distinct())
+    from ledgerwise.functions.labels import with_label
+    return with_label(raws, "raw_label", "label_key", "label")
+
+
+def saved_to_date_audit(spark, root):
+    savings = ingest_savings_ledger(spark, root)
+    return quality.saved_to_date_audit(savings, rankings.goal_running_total(savings))
+
+
+def goal_completion_dates(spark, root):
+    savings = ingest_savings_ledger(spark, root)
+    return quality.goal_completion_dates(savings, rankings.goal_running_total(savings),
+                                         savings_by_goal(spark, root))
+
+
+# ---- saved-state documents ------------------------------------------------------------------
+
+def import_state_documents(spark, root):
+    return state_documents.import_state_documents(raw.state_documents(spark, root))
+
+
+def export_state_documents(spark, root):
+    return state_documents.export_state_documents(
+        ingest_expense_ledger(spark, root), ingest_income_ledger(spark, root),
+        ingest_savings_ledger(spark, root), normalized_watchlists(spark, root))
+
+
+def reconcile_state_documents(spark, root):
+    from ledgerwise.operators.reconcile import reconcile_documents
+    return reconcile_documents(import_state_documents(spark, root),
+                               ingest_expense_ledger(spark, root),
+                               ingest_income_ledger(spark, root),
+                               ingest_savings_ledger(spark, root))
+
+
+# ---- export -----------------------------------------------------------------------------------
+
+def publish_report_tables(spark, root):
+    """Write the five export datasets to a fresh folder; return rows per
+    (dataset, account)."""
+    tables = {name: globals()[name](spark, root) for name in report_tables.EXPORT_DATASETS}
+    active = account_balance(spark, root).select("account_id")
+    return report_tables.write_report_tables(spark, tables, active,
+                                             fresh_work_dir(spark, "report-tables"))
