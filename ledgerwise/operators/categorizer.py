@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.labels import label_key
 
-NUM_FEATURES = 1 << 18
+NUM_FEATURES = 1 << 14
 
 
 def _folded(col: str):
@@ -37,10 +37,14 @@ def build_pipeline() -> Pipeline:
     tokens = RegexTokenizer(inputCol="text", outputCol="words", pattern="[^a-z]+",
                             minTokenLength=2)
     bigrams = NGram(n=2, inputCol="words", outputCol="bigrams")
-    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=NUM_FEATURES)
-    tf_bigrams = HashingTF(inputCol="bigrams", outputCol="tf_bigrams", numFeatures=NUM_FEATURES)
+    tf_words = HashingTF(inputCol="words", outputCol="tf_words", numFeatures=NUM_FEATURES,
+                         binary=True)
+    tf_bigrams = HashingTF(inputCol="bigrams", outputCol="tf_bigrams", numFeatures=NUM_FEATURES,
+                           binary=True)
     assemble = VectorAssembler(inputCols=["tf_words", "tf_bigrams"], outputCol="tf")
-    idf = IDF(inputCol="tf", outputCol="features")
+    # Terms never seen in training get weight 0 (minDocFreq), so words of the
+    # phrase that no description used cannot favour the smallest classes.
+    idf = IDF(inputCol="tf", outputCol="features", minDocFreq=1)
     labels = StringIndexer(inputCol="label_key", outputCol="label", stringOrderType="alphabetAsc")
     nb = NaiveBayes(modelType="multinomial", smoothing=0.1, featuresCol="features",
                     labelCol="label", probabilityCol="probability")
