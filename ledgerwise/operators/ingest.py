@@ -9,8 +9,9 @@ Rules shared by the three ledgers:
 * labels get a canonical key and display label (:mod:`ledgerwise.functions.labels`);
 * rows are never dropped for bad values.
 
-De-duplication hashes on ``entry_id``, which spreads evenly even when one
-account owns a large share of the rows.
+De-duplication is a hash distinct over the projected columns, entry_id
+among them, so it spreads evenly even when one account owns a large share
+of the rows.
 """
 
 from __future__ import annotations
@@ -56,21 +57,23 @@ def _pick(columns, wanted):
     return [c for c in wanted if columns is None or c in columns or c == "entry_id"]
 
 
-def typed_expenses(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def typed_expenses(raw: DataFrame, columns: list[str] | None = None,
+                   keep: tuple[str, ...] = ()) -> DataFrame:
     """Distinct expense entries with typed date and amount, raw label kept as ``raw_label``.
 
-    ``columns`` (names of the output) limits what is read and shuffled.
+    ``columns`` (names of the output) limits what is read and shuffled;
+    ``keep`` names extra raw columns carried through unchanged.
     """
-    return _typed(raw, "category", columns)
+    return _typed(raw, "category", columns, keep)
 
 
 def typed_income(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
     return _typed(raw, "source", columns)
 
 
-def _typed(raw, label_col, columns):
+def _typed(raw, label_col, columns, keep=()):
     out = ["entry_id", "account_id", "seq", "entry_date", "raw_label", "amount", "description"]
-    out = _pick(columns, out)
+    out = _pick(columns, out) + list(keep)
     source = {"raw_label": label_col}
     deduped = distinct_entries(raw, [source.get(c, c) for c in out])
     exprs = {
@@ -96,11 +99,11 @@ def typed_savings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
     return deduped.select(*[exprs.get(c, F.col(c)) for c in out])
 
 
-def clean_expenses(raw: DataFrame) -> DataFrame:
-    """The clean expense ledger."""
-    return (with_label(typed_expenses(raw), "raw_label", "category_key", "category")
+def clean_expenses(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The clean expense ledger (plus the raw columns named in ``keep``)."""
+    return (with_label(typed_expenses(raw, keep=keep), "raw_label", "category_key", "category")
             .select("entry_id", "account_id", "seq", "entry_date", "category_key",
-                    "category", "amount", "description"))
+                    "category", "amount", "description", *keep))
 
 
 def clean_income(raw: DataFrame) -> DataFrame:

@@ -380,3 +380,24 @@ def publish_report_tables(spark, root):
     active = account_balance(spark, root).select("account_id")
     return report_tables.write_report_tables(spark, tables, active,
                                              fresh_work_dir(spark, "report-tables"))
+
+
+# ---- incremental and nightly jobs --------------------------------------------------------
+
+def incremental_ledger_merge(spark, root):
+    """Merge all daily arrival batches into a fresh ledger table and read it."""
+    from ledgerwise.plans import incremental
+    table = fresh_work_dir(spark, "expense-ledger")
+    incremental.merge_arrivals(spark, raw.expense_entries(spark, root), table)
+    return incremental.current_ledger(spark, table)
+
+
+def apply_ledger_requests(spark, root):
+    from ledgerwise.plans import refresh
+    return refresh.apply_ledger_requests(spark, root)
+
+
+def account_refresh(spark, root):
+    from ledgerwise.plans import refresh
+    return refresh.account_refresh_job(spark, root, fresh_work_dir(spark, "account-refresh"),
+                                       REPORT_DATE, QUOTE_DATE)
