@@ -401,3 +401,11 @@ def account_refresh(spark, root):
     from ledgerwise.plans import refresh
     return refresh.account_refresh_job(spark, root, fresh_work_dir(spark, "account-refresh"),
                                        REPORT_DATE, QUOTE_DATE)
+
+
+# ---- report texts ------------------------------------------------------------------------
+
+def clean_report_texts(spark, root):
+    from ledgerwise.functions.text import strip_markdown
+    return raw.report_texts(spark, root).select(
+        "report_id", "account_id", strip_markdown("text").alias("clean_text"))

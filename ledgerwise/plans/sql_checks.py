@@ -361,9 +361,9 @@ FROM balance"""
 
 _BARS = """bars AS (
   SELECT ticker, bar_date,
-         CASE WHEN isnan(o) THEN NULL ELSE o END AS open,
-         CASE WHEN isnan(c) THEN NULL ELSE c END AS close
-  FROM (SELECT ticker, bar_date, arg_max(open, fetched_at) AS o, arg_max(close, fetched_at) AS c
+         CASE WHEN isnan(b.o) THEN NULL ELSE b.o END AS open,
+         CASE WHEN isnan(b.c) THEN NULL ELSE b.c END AS close
+  FROM (SELECT ticker, bar_date, arg_max(struct_pack(o := open, c := close), fetched_at) AS b
         FROM price_bars GROUP BY ticker, bar_date))"""
 
 _WS = strip_ws_sql("raw")
@@ -545,6 +545,24 @@ LEFT JOIN counts c ON d.account_id = c.account_id AND d.ledger = c.ledger
                   AND d.label_key = c.label_key"""
 
 
+# Python's white-space class, for RE2 patterns.
+_PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
+              "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
+
+CLEAN_REPORT_TEXTS_SQL = f"""
+SELECT report_id, account_id,
+  regexp_replace(
+    regexp_replace(
+      regexp_replace(
+        regexp_replace(
+          regexp_replace(text, '(?m)^(#+{_PY_WS_RE2}*|---+){_PY_WS_RE2}*', '', 'g'),
+          '[*_]', '', 'g'),
+        '\\n{{3,}}', chr(10) || chr(10), 'g'),
+      '(?m)^[ \\t]+|[ \\t]+$', '', 'g'),
+    '^{_PY_WS_RE2}+|{_PY_WS_RE2}+$', '', 'g') AS clean_text
+FROM report_texts"""
+
+
 def oracle_statements() -> dict[str, str]:
     """Query name -> reference SQL, for every constant above."""
     return {name[:-4].lower(): sql for name, sql in globals().items()
