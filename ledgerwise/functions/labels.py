@@ -91,8 +91,8 @@ def with_label(df, raw_col: str, key_col: str, label_col: str):
 
 
 # DuckDB expression of the same rule for the SQL checks.  DuckDB's
-# strip_accents covers the accented Latin letters of the ledgers; it does not
-# split ligatures, which therefore stay out of SQL-checked inputs.
+# strip_accents covers the accented Latin letters; the compatibility
+# characters below are rewritten first, as NFKD does.
 PY_WHITESPACE_SQL = ("' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13) || chr(28) || "
                      "chr(29) || chr(30) || chr(31) || chr(133) || chr(160) || chr(5760) || "
                      "chr(8192) || chr(8193) || chr(8194) || chr(8195) || chr(8196) || chr(8197) || "
@@ -100,9 +100,20 @@ PY_WHITESPACE_SQL = ("' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)
                      "chr(8233) || chr(8239) || chr(8287) || chr(12288)")
 
 
+# Compatibility characters of Portuguese text that NFKD rewrites and DuckDB's
+# strip_accents keeps: the Latin ligatures U+FB00-U+FB06, the ordinal
+# indicators and the superscript digits, with their NFKD forms.
+COMPAT_REPLACEMENTS = [("\ufb00", "ff"), ("\ufb01", "fi"), ("\ufb02", "fl"), ("\ufb03", "ffi"),
+                       ("\ufb04", "ffl"), ("\ufb05", "st"), ("\ufb06", "st"), ("\u00aa", "a"),
+                       ("\u00ba", "o"), ("\u00b9", "1"), ("\u00b2", "2"), ("\u00b3", "3")]
+
+
 def label_key_sql(expr: str) -> str:
     """DuckDB SQL text computing the canonical key of ``expr``."""
-    return f"nullif(lower(trim(strip_accents({expr}), {PY_WHITESPACE_SQL})), '')"
+    text = expr
+    for char, plain in COMPAT_REPLACEMENTS:
+        text = f"replace({text}, chr({ord(char)}), '{plain}')"
+    return f"nullif(lower(trim(strip_accents({text}), {PY_WHITESPACE_SQL})), '')"
 
 
 def label_of_key_sql(expr: str) -> str:

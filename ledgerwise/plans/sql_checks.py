@@ -545,6 +545,157 @@ LEFT JOIN counts c ON d.account_id = c.account_id AND d.ledger = c.ledger
                   AND d.label_key = c.label_key"""
 
 
+# ---- display text ------------------------------------------------------------------------------
+
+def _money_sql(expr: str) -> str:
+    return (f"('R$ ' || CASE WHEN {expr} < 0 THEN '-' ELSE '' END || "
+            f"format('{{:,.2f}}', abs({expr})))")
+
+
+def _shortest_half_up_sql(expr: str, decimals: int) -> str:
+    """A double rounded half-up from its shortest decimal form."""
+    return (f"round(CASE WHEN abs({expr}) < 0.0001 THEN 0 "
+            f"ELSE CAST(CAST(abs({expr}) AS VARCHAR) AS DECIMAL(38,12)) END, {decimals})")
+
+
+DISPLAY_AMOUNTS_SQL = _more(_SAV, _BY_GOAL) + f"""
+t AS (SELECT account_id, goal_key, saved, target,
+             CAST(saved * 100 AS HUGEINT) * 1000 AS a, CAST(target * 100 AS HUGEINT) AS b
+      FROM by_goal),
+p AS (SELECT *, CASE WHEN target > 0
+                     THEN sign(a) * ((2 * abs(a) + b) // (2 * b)) ELSE 0 END AS tenths
+      FROM t)
+SELECT account_id, goal_key, {_money_sql('saved')} AS saved_text,
+       CASE WHEN target IS NOT NULL THEN {_money_sql('target')} END AS target_text,
+       CASE WHEN tenths < 0 THEN '-' ELSE '' END
+         || format('{{:,}}', CAST(abs(tenths) // 10 AS BIGINT)) || '.'
+         || CAST(abs(tenths) % 10 AS VARCHAR) || '%' AS progress_text
+FROM p"""
+
+QUOTE_TREND_SQL = _more(_BARS, _WATCH) + f"""
+q AS (SELECT ticker, bar_date, open, close FROM (
+        SELECT *, row_number() OVER (PARTITION BY ticker ORDER BY bar_date DESC) AS rk
+        FROM bars WHERE bar_date <= DATE '2024-12-31') WHERE rk = 1 AND close IS NOT NULL),
+lq AS (SELECT w.account_id, w.ticker, q.close, {_CHANGE} AS change_pct
+       FROM watch w JOIN q ON w.ticker = q.ticker)
+SELECT account_id, ticker, replace(ticker, '.SA', '') AS display_ticker,
+       CASE WHEN change_pct > 0 THEN 'alta' WHEN change_pct < 0 THEN 'baixa' ELSE 'estavel' END
+         AS trend,
+       'R$ ' || CASE WHEN close < 0 THEN '-' ELSE '' END
+         || format('{{:,.2f}}', {_shortest_half_up_sql('close', 2)}) AS price_text,
+       CASE WHEN change_pct < 0 THEN '-' ELSE '' END
+         || format('{{:,.2f}}', {_shortest_half_up_sql('change_pct', 2)}) || '%' AS change_text
+FROM lq"""
+
+# ---- free-text entries -------------------------------------------------------------------------
+
+_WSC = "' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13)"
+
+INGEST_ENTRY_PHRASES_SQL = f"""
+WITH p AS (
+  SELECT phrase_id, account_id, kind, phrase, reply,
+         CAST(timezone('UTC', received_at) AS DATE) AS entry_date,
+         {strip_ws_sql("regexp_replace(regexp_replace(" + strip_ws_sql("reply")
+                       + ", '(?m)^`*csv\\n', '', 'g'), '(?m)`+$', '', 'g')")} AS t
+  FROM entry_phrases),
+f AS (SELECT *, string_split(t, ',') AS parts FROM p),
+g AS (SELECT *, len(parts) = 2 AS two,
+             CASE WHEN len(parts) = 2 THEN {strip_ws_sql('parts[1]')} END AS lt,
+             CASE WHEN len(parts) = 2 THEN {strip_ws_sql('parts[2]')} END AS amt
+      FROM f),
+h AS (SELECT *, coalesce(regexp_full_match(amt,
+                  '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?'), false) AS readable
+      FROM g),
+i AS (SELECT *, CASE WHEN readable
+                     THEN TRY_CAST(round(TRY_CAST(amt AS DECIMAL(38,18)), 2) AS DECIMAL(18,2))
+                END AS amount,
+             {K('lt')} AS label_key
+      FROM h)
+SELECT phrase_id, account_id, kind, entry_date, label_key, {L('label_key')} AS label, amount,
+       phrase AS description,
+       CASE WHEN reply IS NULL THEN 'no_reply'
+            WHEN NOT two THEN 'bad_format'
+            WHEN NOT readable OR amount IS NULL THEN 'bad_amount'
+            WHEN kind = 'income' AND label_key = 'salario fixo' THEN 'reserved_source'
+       END AS reject_reason
+FROM i"""
+
+# ---- more requests -----------------------------------------------------------------------------
+
+_NORMAL_LABEL_TICKER = f"""CASE WHEN upper({strip_ws_sql('label')}) = '' OR label IS NULL THEN NULL
+     WHEN NOT suffix(upper({strip_ws_sql('label')}), '.SA')
+          AND length(upper({strip_ws_sql('label')})) < 6
+          AND regexp_matches(upper({strip_ws_sql('label')}), '[0-9]')
+       THEN upper({strip_ws_sql('label')}) || '.SA'
+     ELSE upper({strip_ws_sql('label')}) END"""
+
+WATCHLIST_ADDITIONS_SQL = _more(_WATCH) + f"""
+adds AS (SELECT request_id, account_id, {_NORMAL_LABEL_TICKER} AS ticker
+         FROM ledger_requests WHERE request = 'watch_add'),
+known AS (SELECT DISTINCT ticker FROM instruments
+          WHERE long_name IS NOT NULL OR coalesce(market_price, 0) <> 0),
+firsts AS (SELECT account_id, ticker, min(request_id) AS first_id FROM adds
+           WHERE ticker IS NOT NULL GROUP BY account_id, ticker)
+SELECT a.request_id, a.account_id, a.ticker,
+       CASE WHEN a.ticker IS NULL THEN 'blank'
+            WHEN EXISTS (SELECT 1 FROM watch w WHERE w.account_id = a.account_id
+                                                 AND w.ticker = a.ticker) THEN 'already_listed'
+            WHEN a.ticker NOT IN (SELECT ticker FROM known) THEN 'unknown'
+            WHEN a.request_id <> f.first_id THEN 'already_listed' END AS reject_reason
+FROM adds a LEFT JOIN firsts f ON a.account_id = f.account_id AND a.ticker = f.ticker"""
+
+CREATE_GOALS_SQL = _more(_SAV, _STRICT) + f"""
+reqs AS (SELECT r.request_id, r.account_id, r.label, r.requested_at, {K('r.label')} AS goal_key,
+                c.v, c.reject_reason AS amount_reason
+         FROM ledger_requests r JOIN reasoned c ON r.request_id = c.request_id
+         WHERE r.request = 'create_goal'),
+existing AS (SELECT DISTINCT account_id, goal_key FROM sav WHERE goal_key IS NOT NULL),
+firsts AS (SELECT account_id, goal_key, min(request_id) AS first_id FROM reqs
+           WHERE goal_key IS NOT NULL AND amount_reason IS NULL GROUP BY account_id, goal_key),
+o AS (SELECT q.*,
+             CASE WHEN q.goal_key IS NULL THEN 'empty_name'
+                  WHEN EXISTS (SELECT 1 FROM existing e WHERE e.account_id = q.account_id
+                                                          AND e.goal_key = q.goal_key)
+                    THEN 'duplicate'
+                  WHEN q.request_id > f.first_id THEN 'duplicate'
+                  ELSE q.amount_reason END AS reason
+      FROM reqs q LEFT JOIN firsts f ON q.account_id = f.account_id AND q.goal_key = f.goal_key)
+SELECT request_id, account_id, goal_key,
+       CASE WHEN reason IS NULL THEN upper(left(label, 1)) || lower(substr(label, 2)) END AS goal,
+       CASE WHEN reason IS NULL THEN v END AS target,
+       CASE WHEN reason IS NULL THEN 'Meta inicial de R$ ' || format('{{:,.2f}}', v)
+            || ' - Criada em ' || strftime(CAST(timezone('UTC', requested_at) AS DATE), '%d/%m/%Y')
+       END AS description,
+       reason AS reject_reason
+FROM o"""
+
+POST_DEPOSITS_SQL = _more(_SAV, _BY_GOAL, _STRICT) + f"""
+reqs AS (SELECT r.request_id, r.account_id, {K('r.label')} AS goal_key, c.v,
+                c.reject_reason AS amount_reason
+         FROM ledger_requests r JOIN reasoned c ON r.request_id = c.request_id
+         WHERE r.request = 'deposit'),
+latest_id AS (SELECT account_id, goal_key, arg_max(goal_id, seq) AS goal_id FROM sav
+              WHERE goal_key IS NOT NULL GROUP BY account_id, goal_key),
+j AS (SELECT q.*, g.goal, g.saved, g.target, l.goal_id, g.account_id IS NOT NULL AS known
+      FROM reqs q
+      LEFT JOIN by_goal g ON q.account_id = g.account_id AND q.goal_key = g.goal_key
+      LEFT JOIN latest_id l ON q.account_id = l.account_id AND q.goal_key = l.goal_key),
+o AS (SELECT *, coalesce(amount_reason, CASE WHEN NOT known THEN 'unknown_goal' END) AS reason
+      FROM j)
+SELECT request_id, account_id, goal_key,
+       CASE WHEN reason IS NULL THEN goal_id END AS goal_id,
+       CASE WHEN reason IS NULL THEN v END AS deposit,
+       CASE WHEN reason IS NULL THEN target END AS target,
+       CASE WHEN reason IS NULL THEN CAST(saved + sum(v) OVER (
+              PARTITION BY account_id, goal_key, reason IS NULL ORDER BY request_id
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DECIMAL(38,2)) END
+         AS saved_to_date,
+       CASE WHEN reason IS NULL
+            THEN 'Depósito em ' || goal || ' - R$ ' || format('{{:,.2f}}', v) END AS description,
+       reason AS reject_reason
+FROM o"""
+
+
 # Python's white-space class, for RE2 patterns.
 _PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
