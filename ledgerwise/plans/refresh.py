@@ -7,9 +7,10 @@ order: salary, deletions, goal creation, deposits, watchlist additions,
 watchlist removals.  A deposit therefore sees goals created in the same
 batch, and a deletion never removes rows the same batch adds.
 
-``account_refresh`` is the nightly entry point: clean the raw ledgers, apply
-the requests, write the ledgers, read them back (cutting the lineage), then
-rebuild and write every rollup, report and quote table.
+``account_refresh_job`` is the nightly entry point: clean the raw ledgers,
+take in free-text entries, apply the requests, write the ledgers and read
+them back (cutting the lineage), import and export saved-state documents,
+then rebuild and write every rollup, report and quote table.
 """
 
 from __future__ import annotations
@@ -17,9 +18,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators import (ingest, market, rankings, reports, requests, rollups,
+from ledgerwise.functions.text import strip_markdown
+from ledgerwise.operators import (ingest, market, phrases, rankings, reports, requests, rollups,
                                   watchlists)
-from ledgerwise.sources import raw
+from ledgerwise.sources import raw, state_documents
 
 
 def apply_requests(expenses: DataFrame, income: DataFrame, savings: DataFrame, watch: DataFrame,
@@ -43,13 +45,13 @@ def apply_requests(expenses: DataFrame, income: DataFrame, savings: DataFrame, w
     created = requests.create_goals(savings2, reqs)
     outcomes.append(created.select("request_id", "account_id", F.lit("create_goal").alias("request"),
                                    "reject_reason"))
-    savings3 = savings2.unionByName(requests.goal_opening_rows(created).select(*savings2.columns))
+    savings3 = requests.append_rows(savings2, requests.goal_opening_rows(created), "request_id")
 
     goals = rollups.savings_by_goal(savings3)
     deposits = requests.post_deposits(savings3, goals, reqs)
     outcomes.append(deposits.select("request_id", "account_id", F.lit("deposit").alias("request"),
                                     "reject_reason"))
-    savings4 = savings3.unionByName(requests.deposit_rows(deposits, reqs).select(*savings3.columns))
+    savings4 = requests.append_rows(savings3, requests.deposit_rows(deposits, reqs), "request_id")
 
     adds = watchlists.watchlist_additions(watch, reqs, instruments)
     outcomes.append(adds.select("request_id", "account_id", F.lit("watch_add").alias("request"),
@@ -82,28 +84,49 @@ def apply_ledger_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def account_refresh_job(spark: SparkSession, root: str, out_root: str, report_date: str,
                         quote_date: str) -> DataFrame:
-    """Rebuild and write every table; returns (table, rows) read back from the output."""
+    """Rebuild and write every table; returns (table, path, rows) read back from the output.
+
+    Steps: clean the raw ledgers; append accepted free-text entries (rejected
+    ones go to a quarantine table); apply the day's requests; write ledgers,
+    watchlists and request outcomes and read them back; import the latest
+    saved-state documents (invalid ones quarantined) and export fresh ones;
+    then write every rollup, ranking, report, quote and cleaned report text.
+    """
     out_root = out_root.rstrip("/")
-    updated = apply_requests(
-        ingest.clean_expenses(raw.expense_entries(spark, root)),
-        ingest.clean_income(raw.income_entries(spark, root)),
-        ingest.clean_savings(raw.savings_entries(spark, root)),
-        watchlists.normalized_watchlists(raw.watchlists(spark, root)),
-        raw.ledger_requests(spark, root), raw.instruments(spark, root))
     written = {}
-    for name in ("expenses", "income", "savings", "watchlists", "outcomes"):
+
+    def write(name, df):
         path = f"{out_root}/{name}"
-        updated[name].write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         written[name] = path
-    exp = spark.read.parquet(written["expenses"])
-    inc = spark.read.parquet(written["income"])
-    sav = spark.read.parquet(written["savings"])
-    watch = spark.read.parquet(written["watchlists"])
-    bars = market.load_price_bars(raw.price_bars(spark, root))
-    bars_path = f"{out_root}/price_bars"
-    bars.write.mode("overwrite").parquet(bars_path)
-    bars = spark.read.parquet(bars_path)
-    written["price_bars"] = bars_path
+        return spark.read.parquet(path)
+
+    phrase_outcomes = write("phrase_outcomes",
+                            phrases.ingest_entry_phrases(raw.entry_phrases(spark, root)))
+    write("phrase_quarantine", phrase_outcomes.filter(F.col("reject_reason").isNotNull()))
+    expenses = requests.append_rows(ingest.clean_expenses(raw.expense_entries(spark, root)),
+                                    phrases.accepted_entry_rows(phrase_outcomes, "expense"),
+                                    "phrase_id")
+    income = requests.append_rows(ingest.clean_income(raw.income_entries(spark, root)),
+                                  phrases.accepted_entry_rows(phrase_outcomes, "income"),
+                                  "phrase_id")
+    updated = apply_requests(
+        expenses, income, ingest.clean_savings(raw.savings_entries(spark, root)),
+        watchlists.normalized_watchlists(raw.watchlists(spark, root)),
+        raw.ledger_requests(spark, root), raw.instruments(spark, root))
+    exp = write("expenses", updated["expenses"])
+    inc = write("income", updated["income"])
+    sav = write("savings", updated["savings"])
+    watch = write("watchlists", updated["watchlists"])
+    write("request_outcomes", updated["outcomes"])
+    bars = write("price_bars", market.load_price_bars(raw.price_bars(spark, root)))
+
+    documents = raw.state_documents(spark, root)
+    write("document_rows", state_documents.import_state_documents(documents))
+    write("document_quarantine", state_documents.quarantined_documents(documents))
+    write("document_watchlists", state_documents.document_watchlists(documents))
+    exported = state_documents.export_state_documents(exp, inc, sav, watch)
+    state_documents.write_state_documents(exported, f"{out_root}/state_documents")
 
     by_cat = rollups.expenses_by_category(exp)
     by_src = rollups.income_by_source(inc)
@@ -119,18 +142,20 @@ def account_refresh_job(spark: SparkSession, root: str, out_root: str, report_da
         "top_expense_categories": rankings.top_expense_categories(by_cat),
         "expense_distribution": rankings.expense_distribution(by_cat),
         "last_n_months": rankings.last_n_months(cashflow),
+        "goal_running_total": rankings.goal_running_total(sav),
         "ledger_overview": reports.ledger_overview(by_src, by_cat, by_goal, report_date),
         "transaction_detail": reports.transaction_detail(exp, inc),
         "savings_detail": reports.savings_detail(sav),
         "category_summary": reports.category_summary(by_src, by_cat),
         "goal_summary": reports.goal_summary(progress),
         "totals_summary": reports.totals_summary(balance),
+        "display_amounts": reports.display_amounts(progress),
         "latest_quotes": market.latest_quotes(watch, bars, quote_date),
+        "clean_report_texts": raw.report_texts(spark, root).select(
+            "report_id", "account_id", strip_markdown("text").alias("clean_text")),
     }
     for name, df in tables.items():
-        path = f"{out_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        written[name] = path
+        write(name, df)
     counts = [spark.read.parquet(p).select(F.lit(n).alias("table"), F.lit(p).alias("path"))
               .groupBy("table", "path").agg(F.count(F.lit(1)).alias("rows"))
               for n, p in written.items()]
