@@ -74,7 +74,7 @@ def predict_categories(model: PipelineModel, phrases: DataFrame) -> DataFrame:
 
 
 def save_model(model: PipelineModel, path: str) -> None:
-    model.write().overwrite().save(path)
+    model.write().save(path)
 
 
 def load_model(path: str) -> PipelineModel:

@@ -26,6 +26,7 @@ from ledgerwise.functions.amounts import lenient_amount, optional_amount
 from ledgerwise.functions.dates import strict_date
 from ledgerwise.functions.labels import label_parts
 from ledgerwise.operators.joins import broadcast_if_small
+from ledgerwise.sources.storage import write_new
 
 
 @dataclass(frozen=True)
@@ -164,11 +165,11 @@ def unified_ledger_rows(expenses: DataFrame, income: DataFrame, savings: DataFra
 
 def write_clean_ledgers(expenses_raw: DataFrame, income_raw: DataFrame, savings_raw: DataFrame,
                         out_root: str) -> dict[str, str]:
-    """Write the three clean ledgers as Parquet tables below ``out_root``."""
+    """Write the three clean ledgers as new Parquet tables below ``out_root``."""
     paths = {}
     for name, raw in (("expense", expenses_raw), ("income", income_raw),
                       ("savings", savings_raw)):
         path = f"{out_root.rstrip('/')}/clean_{name}"
-        CLEAN[name](raw).write.mode("overwrite").parquet(path)
+        write_new(CLEAN[name](raw), path)
         paths[name] = path
     return paths

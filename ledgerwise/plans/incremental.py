@@ -1,14 +1,17 @@
 """Keeping the clean expense ledger current from daily arrivals.
 
-Arrivals are grouped into batches by the UTC day of ``ingested_at``.  Each
-day's batch is cleaned with the ledger rules and written as that day's
-partition of the ledger table (``ingest_day=<day>``), replacing any earlier
-write of the same day, so re-running a day changes nothing.  A progress
-record holds the last merged day; a run merges every later day found in the
-arrivals, all pending days in one job (each day's partition depends only on
-that day's rows).  Reading the table resolves each ``entry_id`` to the row
-of its latest day, which is the upsert: a new id is inserted, a known one is
-replaced by the arriving row.
+Arrivals are grouped into batches by the UTC day of ``ingested_at``.  A merge
+run cleans every pending day with the ledger rules and appends the rows to
+the table's data folder (partitioned by ``ingest_day``), each row stamped
+with the run's number; pending days are all merged in one job, since a
+day's rows depend only on that day's arrivals.  An append-only progress log
+records each run's number and the last merged day, so a restart resumes at
+the first unmerged day.
+
+Reading resolves each ``entry_id`` to its row from the latest day and, within
+it, the latest run: a new id is inserted, a known one is replaced by the
+arriving row.  Re-running a day appends the same rows under a newer run,
+which changes nothing in what is read.  Nothing is ever deleted.
 """
 
 from __future__ import annotations
@@ -18,56 +21,60 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.dates import utc_date
 from ledgerwise.operators.ingest import clean_expenses
+from ledgerwise.sources.storage import path_exists
 
-PROGRESS = "_progress"
+PROGRESS = "progress"
 DAY = "ingest_day"
+RUN = "merge_run"
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(hadoop_path)
+def _progress(spark: SparkSession, table: str):
+    record = f"{table}/{PROGRESS}"
+    if not path_exists(spark, record):
+        return None, 0
+    row = spark.read.parquet(record).agg(F.max("last_day").alias("d"),
+                                         F.max(RUN).alias("r")).first()
+    return row["d"], row["r"] or 0
 
 
 def last_merged_day(spark: SparkSession, table: str):
     """The last merged day recorded for ``table``, or None before the first merge."""
-    record = f"{table}/{PROGRESS}"
-    if not _exists(spark, record):
-        return None
-    rows = spark.read.parquet(record).collect()
-    return rows[0]["last_day"] if rows else None
+    return _progress(spark, table)[0]
+
+
+def _append(spark: SparkSession, dated: DataFrame, table: str, run: int, last_day) -> None:
+    # Range-partitioning by day keeps each day in few files, and splits a
+    # large day across tasks by entry_id.
+    rows = clean_day_batches(dated).withColumn(RUN, F.lit(run)) \
+        .repartitionByRange(DAY, "entry_id")
+    rows.write.mode("append").partitionBy(DAY).parquet(f"{table}/data")
+    spark.createDataFrame([(run, last_day)], f"{RUN} int, last_day date") \
+        .write.mode("append").parquet(f"{table}/{PROGRESS}")
 
 
 def merge_arrivals(spark: SparkSession, arrivals: DataFrame, table: str,
-                   through_day: str | None = None) -> str | None:
+                   through_day: str | None = None):
     """Merge every day after the recorded last day (up to ``through_day``)
     into ``table``; return the new last merged day."""
-    last = last_merged_day(spark, table)
+    last, run = _progress(spark, table)
     dated = arrivals.withColumn(DAY, utc_date("ingested_at"))
     if last is not None:
         dated = dated.filter(F.col(DAY) > F.lit(last))
     if through_day is not None:
         dated = dated.filter(F.col(DAY) <= F.lit(through_day).cast("date"))
-    # Range-partitioning by day keeps each day in few files, and splits a
-    # large day across tasks by entry_id.
-    pending = clean_day_batches(dated).repartitionByRange(DAY, "entry_id")
-    pending.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
-        .partitionBy(DAY).parquet(f"{table}/data")
-    newest = dated.agg(F.max(DAY).alias("last_day")).collect()[0]["last_day"]
-    if newest is not None:
-        spark.createDataFrame([(newest,)], "last_day date").write.mode("overwrite") \
-            .parquet(f"{table}/{PROGRESS}")
-        return newest
-    return last
+    newest = dated.agg(F.max(DAY).alias("d")).first()["d"]
+    if newest is None:
+        return last
+    _append(spark, dated, table, run + 1, newest)
+    return newest
 
 
 def merge_day(spark: SparkSession, arrivals: DataFrame, table: str, day: str) -> None:
-    """(Re-)merge one day's batch; the progress record is left as it is."""
+    """(Re-)merge one day's batch; the recorded last day does not move."""
+    last, run = _progress(spark, table)
     dated = arrivals.withColumn(DAY, utc_date("ingested_at")) \
         .filter(F.col(DAY) == F.lit(day).cast("date"))
-    clean_day_batches(dated).write.mode("overwrite") \
-        .option("partitionOverwriteMode", "dynamic").partitionBy(DAY).parquet(f"{table}/data")
+    _append(spark, dated, table, run + 1, last)
 
 
 def clean_day_batches(dated: DataFrame) -> DataFrame:
@@ -76,10 +83,11 @@ def clean_day_batches(dated: DataFrame) -> DataFrame:
 
 
 def current_ledger(spark: SparkSession, table: str) -> DataFrame:
-    """The merged ledger: per entry_id the row of its latest arrival day."""
+    """The merged ledger: per entry_id the row of its latest day and run."""
     data = spark.read.parquet(f"{table}/data")
-    cols = [c for c in data.columns if c not in ("entry_id", DAY)]
-    latest = data.groupBy("entry_id").agg(F.max_by(F.struct(*cols), DAY).alias("_r"))
+    cols = [c for c in data.columns if c not in ("entry_id", DAY, RUN)]
+    latest = data.groupBy("entry_id").agg(
+        F.max_by(F.struct(*cols), F.struct(DAY, RUN)).alias("_r"))
     return latest.select("entry_id", *[F.col(f"_r.{c}").alias(c) for c in cols]) \
         .select("entry_id", "account_id", "seq", "entry_date", "category_key", "category",
                 "amount", "description")

@@ -22,6 +22,7 @@ from ledgerwise.functions.text import strip_markdown
 from ledgerwise.operators import (ingest, market, phrases, rankings, reports, requests, rollups,
                                   watchlists)
 from ledgerwise.sources import raw, state_documents
+from ledgerwise.sources.storage import write_new
 
 
 def apply_requests(expenses: DataFrame, income: DataFrame, savings: DataFrame, watch: DataFrame,
@@ -84,7 +85,8 @@ def apply_ledger_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def account_refresh_job(spark: SparkSession, root: str, out_root: str, report_date: str,
                         quote_date: str) -> DataFrame:
-    """Rebuild and write every table; returns (table, path, rows) read back from the output.
+    """Rebuild and write every table below ``out_root`` (a new folder for each
+    run; nothing is overwritten); returns (table, path, rows) read back.
 
     Steps: clean the raw ledgers; append accepted free-text entries (rejected
     ones go to a quarantine table); apply the day's requests; write ledgers,
@@ -97,7 +99,7 @@ def account_refresh_job(spark: SparkSession, root: str, out_root: str, report_da
 
     def write(name, df):
         path = f"{out_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        write_new(df, path)
         written[name] = path
         return spark.read.parquet(path)
 

@@ -12,8 +12,8 @@ Raw ledger rows arrive as Parquet files in a landing folder, in arrival
   without losing or double counting rows.
 
 Aggregating jobs run in update mode and write each micro-batch's changed
-rows to ``<out>/batch_id=<n>`` (a re-run of a batch id overwrites the same
-folder, so output is idempotent); :func:`read_current` reads the latest
+rows to ``<out>/batch_id=<n>`` once (a re-run of a committed batch id is
+skipped, so output is idempotent); :func:`read_current` reads the latest
 value per key.  Totals are all-time, so the aggregation state has no
 watermark: rows whose entry date is months old still update their month.
 """
@@ -28,6 +28,7 @@ from ledgerwise.functions.dates import month_text, strict_date
 from ledgerwise.functions.labels import label_parts
 from ledgerwise.operators.market import change_pct
 from ledgerwise.schemas import EXPENSE_ENTRIES, INCOME_ENTRIES, PRICE_BARS, SAVINGS_ENTRIES
+from ledgerwise.sources.storage import write_once
 
 DEDUP_DELAY = "1 day"
 RAW_SCHEMAS = {"expense": EXPENSE_ENTRIES, "income": INCOME_ENTRIES, "savings": SAVINGS_ENTRIES}
@@ -60,7 +61,7 @@ def clean_entry_stream(raw: DataFrame, ledger: str) -> DataFrame:
 
 def _changelog_writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{out_path}/batch_id={batch_id}")
+        write_once(batch.sparkSession, batch, f"{out_path}/batch_id={batch_id}")
     return write
 
 

@@ -3,8 +3,9 @@
 Phrases are handled one by one by :func:`ledgerwise.operators.phrases.ingest_entry_phrases`
 (no state), and each micro-batch is split three ways: accepted expense rows,
 accepted income rows and rejected phrases (the quarantine).  Every output is
-written under ``batch_id=<n>``, overwritten on a re-run of that batch, so
-with the checkpoint each phrase lands exactly once across restarts.
+written under ``batch_id=<n>`` once (a re-run of a committed batch is
+skipped), so with the checkpoint each phrase lands exactly once across
+restarts.
 """
 
 from __future__ import annotations
@@ -14,20 +15,22 @@ from pyspark.sql import functions as F
 
 from ledgerwise.operators.phrases import accepted_entry_rows, ingest_entry_phrases
 from ledgerwise.schemas import ENTRY_PHRASES
+from ledgerwise.sources.storage import write_once
 
 
 def _writer(out_path: str):
     def write(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
         batch.persist()
         try:
             part = f"batch_id={batch_id}"
-            batch.write.mode("overwrite").parquet(f"{out_path}/outcomes/{part}")
-            accepted_entry_rows(batch, "expense").write.mode("overwrite") \
-                .parquet(f"{out_path}/expense_rows/{part}")
-            accepted_entry_rows(batch, "income").write.mode("overwrite") \
-                .parquet(f"{out_path}/income_rows/{part}")
-            batch.filter(F.col("reject_reason").isNotNull()).write.mode("overwrite") \
-                .parquet(f"{out_path}/quarantine/{part}")
+            write_once(spark, batch, f"{out_path}/outcomes/{part}")
+            write_once(spark, accepted_entry_rows(batch, "expense"),
+                       f"{out_path}/expense_rows/{part}")
+            write_once(spark, accepted_entry_rows(batch, "income"),
+                       f"{out_path}/income_rows/{part}")
+            write_once(spark, batch.filter(F.col("reject_reason").isNotNull()),
+                       f"{out_path}/quarantine/{part}")
         finally:
             batch.unpersist()
     return write

@@ -130,3 +130,62 @@ def test_publish_report_tables(spark, tiny):
     expected = {r.account_id: r["count"] for r in
                 queries.transaction_detail(spark, tiny).groupBy("account_id").count().collect()}
     assert detail == expected
+
+
+def test_publish_rerun_replaces_current_version(spark, tiny, scratch):
+    from ledgerwise.sources import report_tables
+    tables = {name: getattr(queries, name)(spark, tiny) for name in report_tables.EXPORT_DATASETS}
+    active = queries.account_balance(spark, tiny).select("account_id")
+    report_tables.write_report_tables(spark, tables, active, scratch)
+    one = active.limit(1)
+    report_tables.write_report_tables(spark, tables, one, scratch)
+    current = report_tables.read_report_table(spark, scratch, "totals_summary")
+    assert current.count() == 4
+    assert spark.read.parquet(f"{scratch}/totals_summary/version=1").count() > 4
+
+
+def test_new_outputs_never_replace_existing_data(spark, scratch):
+    import pytest
+    from ledgerwise.sources.storage import write_new, write_once
+    df = spark.range(3)
+    path = os.path.join(scratch, "t")
+    write_new(df, path)
+    with pytest.raises(Exception):
+        write_new(df, path)
+    assert not write_once(spark, spark.range(5), path)
+    assert spark.read.parquet(path).count() == 3
+
+
+def test_approximations_stay_within_bounds(spark, odd):
+    ledger = queries.ingest_expense_ledger(spark, odd)
+    approx = {r.category_key: r for r in queries.approx_category_spend_quantiles(spark, odd)
+              .collect()}
+    amounts = {}
+    for r in ledger.filter("amount > 0").select("category_key", "amount").collect():
+        amounts.setdefault(r.category_key, []).append(float(r.amount))
+    assert set(approx) == set(amounts)
+    for key, values in amounts.items():
+        values.sort()
+        n = len(values)
+        row = approx[key]
+        assert row.entries == n
+        assert row.p50 <= row.p90 <= row.p99
+        for q, got in ((0.5, row.p50), (0.9, row.p90), (0.99, row.p99)):
+            lo = values[max(0, int((q - 0.01) * n) - 1)]
+            hi = values[min(n - 1, int((q + 0.01) * n))]
+            assert lo <= got <= hi, (key, q)
+    exact = {(r.month, r.category_key): r.accounts
+             for r in queries.fleet_category_monthly(spark, odd).collect()}
+    for r in queries.approx_active_accounts(spark, odd).collect():
+        true = exact[(r.month, r.category_key)]
+        assert abs(r.accounts_estimate - true) <= 0.05 * true
+
+
+def test_account_refresh_writes_every_table(spark, tiny):
+    manifest = {r.table: r.rows for r in queries.account_refresh(spark, tiny).collect()}
+    for name in ("expenses", "income", "savings", "watchlists", "request_outcomes",
+                 "phrase_outcomes", "document_rows", "transaction_detail", "latest_quotes",
+                 "clean_report_texts", "totals_summary"):
+        assert name in manifest, name
+    assert manifest["phrase_outcomes"] == spark.read.parquet(
+        f"{tiny}/entry_phrases.parquet").count()
