@@ -696,6 +696,74 @@ SELECT request_id, account_id, goal_key,
 FROM o"""
 
 
+# ---- saved-state documents ---------------------------------------------------------------------
+
+def _doc_records(ledger: str, key: str, id_field: str, label: str, amount: str,
+                 savings: bool) -> str:
+    goal_id = "json_extract_string(rec, '$.id_meta')" if savings else "NULL::VARCHAR"
+    target = (optional_amount_sql("json_extract_string(rec, '$.valor_meta_total')") if savings
+              else "NULL::DECIMAL(18,2)")
+    return f"""
+  SELECT document_id, account_id, '{ledger}' AS ledger, CAST(pos - 1 AS INTEGER) AS pos,
+         json_extract_string(rec, '$.{id_field}') AS entry_id, {goal_id} AS goal_id,
+         {D(f"json_extract_string(rec, '$.data_lancamento')")} AS entry_date,
+         {K(f"json_extract_string(rec, '$.{label}')")} AS label_key,
+         {A(f"json_extract_string(rec, '$.{amount}')")} AS amount, {target} AS target
+  FROM (SELECT document_id, account_id, unnest(arr) AS rec, generate_subscripts(arr, 1) AS pos
+        FROM (SELECT document_id, account_id,
+                     CASE WHEN json_type(document, '$.{key}') = 'ARRAY'
+                          THEN json_extract(document, '$.{key}[*]') END AS arr
+              FROM docs))"""
+
+
+_IMPORT = f"""latest AS (
+  SELECT document_id, account_id, document FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id
+                                 ORDER BY saved_at DESC, document_id DESC) AS rk
+    FROM state_documents) WHERE rk = 1),
+docs AS (SELECT * FROM latest WHERE json_valid(document) AND json_type(document) = 'OBJECT'),
+doc_rows AS ({_doc_records('expense', 'gastos_detalhe_bruto', 'id_unico', 'departamento',
+                           'gasto_total', False)}
+  UNION ALL {_doc_records('income', 'ganhos_detalhe_bruto', 'id_unico', 'fonte', 'valor',
+                          False)}
+  UNION ALL {_doc_records('savings', 'poupancas_detalhe', 'id_lancamento', 'meta',
+                          'valor_deposito', True)}),
+imp AS (SELECT document_id, account_id, ledger, pos, entry_id, goal_id, entry_date, label_key,
+               {L('label_key')} AS label, amount, target
+        FROM doc_rows)"""
+
+IMPORT_STATE_DOCUMENTS_SQL = _with(_IMPORT) + "SELECT * FROM imp"
+
+RECONCILE_STATE_DOCUMENTS_SQL = _more(_EXP, _INC, _SAV, _IMPORT) + """
+accounts AS (SELECT DISTINCT account_id FROM imp),
+d AS (SELECT account_id, ledger, entry_id, count(*) AS dn, sum(amount) AS damt FROM imp
+      GROUP BY account_id, ledger, entry_id),
+l AS (SELECT account_id, ledger, entry_id, count(*) AS ln, sum(amount) AS lamt FROM (
+        SELECT account_id, 'expense' AS ledger, entry_id, amount FROM exp
+        UNION ALL SELECT account_id, 'income', entry_id, amount FROM inc
+        UNION ALL SELECT account_id, 'savings', entry_id, deposit FROM sav)
+      WHERE account_id IN (SELECT account_id FROM accounts)
+      GROUP BY account_id, ledger, entry_id),
+b AS (SELECT coalesce(d.account_id, l.account_id) AS account_id,
+             coalesce(d.ledger, l.ledger) AS ledger, dn, damt, ln, lamt
+      FROM d FULL JOIN l ON d.account_id = l.account_id AND d.ledger = l.ledger
+                         AND d.entry_id = l.entry_id),
+p AS (SELECT account_id, ledger, sum(dn) AS doc_rows, sum(damt) AS doc_total,
+             sum(ln) AS ledger_rows, sum(lamt) AS ledger_total,
+             sum(dn) FILTER (WHERE ln IS NULL) AS only_in_doc,
+             sum(ln) FILTER (WHERE dn IS NULL) AS only_in_ledger
+      FROM b GROUP BY account_id, ledger),
+grid AS (SELECT account_id, unnest(['expense', 'income', 'savings']) AS ledger FROM accounts)
+SELECT g.account_id, g.ledger,
+       CAST(coalesce(doc_rows, 0) AS BIGINT) AS doc_rows,
+       CAST(coalesce(doc_total, 0) AS DECIMAL(38,2)) AS doc_total,
+       CAST(coalesce(ledger_rows, 0) AS BIGINT) AS ledger_rows,
+       CAST(coalesce(ledger_total, 0) AS DECIMAL(38,2)) AS ledger_total,
+       CAST(coalesce(only_in_doc, 0) AS BIGINT) AS only_in_doc,
+       CAST(coalesce(only_in_ledger, 0) AS BIGINT) AS only_in_ledger
+FROM grid g LEFT JOIN p ON g.account_id = p.account_id AND g.ledger = p.ledger"""
+
+
 # Python's white-space class, for RE2 patterns.
 _PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")

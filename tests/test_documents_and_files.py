@@ -189,3 +189,15 @@ def test_account_refresh_writes_every_table(spark, tiny):
         assert name in manifest, name
     assert manifest["phrase_outcomes"] == spark.read.parquet(
         f"{tiny}/entry_phrases.parquet").count()
+
+
+def test_document_amounts_as_numbers_or_text(spark):
+    t = datetime.datetime(2024, 1, 1)
+    # Made-up document with amounts written as large and small JSON numbers and as text.
+    doc = ('{"gastos_detalhe_bruto": [{"id_unico": "a", "gasto_total": 12345678.91}, '
+           '{"id_unico": "b", "gasto_total": 0.004}, {"id_unico": "c", "gasto_total": "12,5"}, '
+           '{"id_unico": "d", "gasto_total": "7.255"}, {"id_unico": "e"}]}')
+    docs = spark.createDataFrame([(1, 5, t, doc)], STATE_DOCUMENTS)
+    got = [r.amount for r in state_documents.import_state_documents(docs).orderBy("pos").collect()]
+    assert got == [Decimal("12345678.91"), Decimal("0.00"), Decimal("0.00"), Decimal("7.26"),
+                   Decimal("0.00")]
