@@ -764,6 +764,78 @@ SELECT g.account_id, g.ledger,
 FROM grid g LEFT JOIN p ON g.account_id = p.account_id AND g.ledger = p.ledger"""
 
 
+# ---- incremental merge and publishing -------------------------------------------------------
+
+# After all daily batches the merged ledger is exactly the clean ledger.
+INCREMENTAL_LEDGER_MERGE_SQL = INGEST_EXPENSE_LEDGER_SQL
+
+PUBLISH_REPORT_TABLES_SQL = _with(_EXP, _INC, _SAV, _BY_CAT, _BY_SRC, _BY_GOAL) + """
+SELECT 'transaction_detail' AS dataset, account_id, CAST(count(*) AS BIGINT) AS rows
+FROM (SELECT account_id FROM exp UNION ALL SELECT account_id FROM inc) GROUP BY account_id
+UNION ALL
+SELECT 'savings_detail', account_id, CAST(count(*) AS BIGINT) FROM sav GROUP BY account_id
+UNION ALL
+SELECT 'category_summary', account_id, CAST(count(*) AS BIGINT)
+FROM (SELECT account_id FROM by_cat UNION ALL SELECT account_id FROM by_src) GROUP BY account_id
+UNION ALL
+SELECT 'goal_summary', account_id, CAST(count(*) AS BIGINT) FROM by_goal GROUP BY account_id
+UNION ALL
+SELECT 'totals_summary', account_id, CAST(4 AS BIGINT)
+FROM (SELECT account_id FROM exp UNION SELECT account_id FROM inc
+      UNION SELECT account_id FROM sav)"""
+
+# ---- text profile ----------------------------------------------------------------------------
+
+
+def _amount_text_sql(expr: str) -> str:
+    return (f"('R$ ' || CASE WHEN {expr} < 0 THEN '-' ELSE '' END || "
+            f"format('{{:,.2f}}', abs({expr})))")
+
+
+FINANCIAL_CONTEXT_SQL = _more(_EXP, _INC, _SAV, _TAGGED, _BALANCE, _BY_CAT) + f"""
+counts AS (SELECT account_id, count(*) FILTER (WHERE kind = 'expense') AS n_exp,
+                  count(*) FILTER (WHERE kind = 'income') AS n_inc
+           FROM tagged GROUP BY account_id),
+top5 AS (SELECT * FROM (
+           SELECT *, row_number() OVER (PARTITION BY account_id
+                                        ORDER BY total DESC, category ASC NULLS LAST) AS rk
+           FROM by_cat) WHERE rk <= 5),
+top_lines AS (SELECT account_id,
+                     string_agg('  - ' || coalesce(category, 'N/A') || ': '
+                                || {_amount_text_sql('total')} || chr(10), '' ORDER BY rk) AS t
+              FROM top5 GROUP BY account_id),
+last3 AS (SELECT * FROM (
+            SELECT *, row_number() OVER (PARTITION BY account_id ORDER BY seq DESC) AS rk
+            FROM inc) WHERE rk <= 3 AND entry_date IS NOT NULL),
+recent AS (SELECT account_id, strftime(entry_date, '%Y-%m') AS month, sum(amount) AS v
+           FROM last3 GROUP BY account_id, strftime(entry_date, '%Y-%m')),
+recent_lines AS (SELECT account_id, count(*) AS n,
+                        string_agg('  - ' || month || ': ' || {_amount_text_sql('v')} || chr(10),
+                                   '' ORDER BY month) AS t
+                 FROM recent GROUP BY account_id)
+SELECT c.account_id,
+       'CONTEXTO FINANCEIRO DO USUÁRIO:' || chr(10)
+       || '- Renda Mensal Base Atual: ' || {_amount_text_sql('coalesce(b.income, 0)')} || chr(10)
+       || CASE WHEN n_exp > 0 THEN '- Total de Gastos Acumulados: '
+               || {_amount_text_sql('b.expenses')} || chr(10)
+               || '- Top 5 Gastos por Categoria:' || chr(10) || coalesce(tl.t, '')
+          ELSE '' END
+       || CASE WHEN n_inc > 0 THEN '- Ganhos Totais Registrados nos Últimos '
+               || CAST(coalesce(rl.n, 0) AS VARCHAR) || ' Meses:' || chr(10) || coalesce(rl.t, '')
+          ELSE '' END
+       || CASE WHEN n_exp > 0 THEN chr(10) || 'AVISO DE PERFIL: O usuário possui uma '
+               || CASE WHEN b.expenses > b.income * 0.7
+                       THEN 'alta taxa de comprometimento da renda (Alto Risco).'
+                       ELSE 'baixa taxa de comprometimento da renda (Baixo Risco).' END
+               || chr(10)
+          ELSE '' END AS context
+FROM counts c
+JOIN balance b ON c.account_id = b.account_id
+LEFT JOIN top_lines tl ON c.account_id = tl.account_id
+LEFT JOIN recent_lines rl ON c.account_id = rl.account_id
+WHERE n_exp > 0 OR n_inc > 0"""
+
+
 # Python's white-space class, for RE2 patterns.
 _PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
