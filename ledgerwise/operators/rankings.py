@@ -141,3 +141,28 @@ def nearest_goal(progress: DataFrame) -> DataFrame:
     return open_goals.groupBy("account_id").agg(pick.alias("_g")).select(
         "account_id", F.col("_g.goal_key").alias("goal_key"), F.col("_g.goal").alias("goal"),
         F.col("_g.progress").alias("progress"))
+
+
+def budget_overruns(monthly_spend: DataFrame, months: int = 3, factor: float = 1.5) -> DataFrame:
+    """Months in which an account spent noticeably more than usual on a category.
+
+    For each (account, month, category) of ``monthly_spend`` (the output of
+    monthly_category_spend): ``baseline`` is the average spending of the
+    ``months`` calendar months before it (months without entries count 0);
+    the row is returned when that baseline is above 0 and the month's total
+    exceeds ``factor`` times it.  The window runs per (account, category)
+    over month rows, which are already aggregated.
+    """
+    idx = (F.year(F.to_date(F.concat(F.col("month"), F.lit("-01")))) * 12
+           + F.month(F.to_date(F.concat(F.col("month"), F.lit("-01")))))
+    rows = monthly_spend.withColumn("_m", idx) \
+        .withColumn("_key", F.coalesce(F.col("category_key"), F.lit(NULL_KEY)))
+    w = Window.partitionBy("account_id", "_key").orderBy("_m").rangeBetween(-months, -1)
+    with_base = rows.withColumn("_before", F.coalesce(F.sum("total").over(w), F.lit(0)))
+    # Compared exactly (total x months against factor x sum); shown rounded half-up.
+    over = F.col("total") * F.lit(months) > F.col("_before") * F.lit(str(factor)).cast(
+        "decimal(10,4)")
+    flagged = with_base.filter((F.col("_before") > 0) & over).withColumn(
+        "baseline", (F.col("_before") / F.lit(months)).cast("decimal(38,2)"))
+    return flagged.select("account_id", "month", "category_key", "category", "total", "baseline",
+                          ratio_percent(F.col("total"), F.col("baseline")).alias("pct_of_baseline"))

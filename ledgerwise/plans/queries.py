@@ -409,3 +409,7 @@ def clean_report_texts(spark, root):
     from ledgerwise.functions.text import strip_markdown
     return raw.report_texts(spark, root).select(
         "report_id", "account_id", strip_markdown("text").alias("clean_text"))
+
+
+def budget_overruns(spark, root):
+    return rankings.budget_overruns(monthly_category_spend(spark, root))

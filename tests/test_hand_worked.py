@@ -134,3 +134,23 @@ def test_accounts_do_not_mix(spark):
     got = {(r.account_id, r.category): r.total
            for r in rollups.expenses_by_category(exp).collect()}
     assert got[(1, "Moradia")] == Decimal("1200.00") and got[(2, "Moradia")] == Decimal("10.00")
+
+
+def test_budget_overruns_against_brute_force(spark, odd):
+    from ledgerwise.plans import queries
+    spend = queries.monthly_category_spend(spark, odd)
+    got = {(r.account_id, r.month, r.category_key): r.baseline
+           for r in queries.budget_overruns(spark, odd).collect()}
+    totals = {(r.account_id, r.month, r.category_key): r.total for r in spend.collect()}
+    expected = {}
+    for (acc, month, key), total in totals.items():
+        y, m = int(month[:4]), int(month[5:])
+        prev = []
+        for k in (1, 2, 3):
+            mm = (y * 12 + m - 1 - k)
+            prev.append(totals.get((acc, f"{mm // 12:04d}-{mm % 12 + 1:02d}", key), Decimal(0)))
+        before = sum(prev)
+        if before > 0 and total * 3 > before * Decimal("1.5"):
+            expected[(acc, month, key)] = (before / 3).quantize(Decimal("0.01"),
+                                                                rounding="ROUND_HALF_UP")
+    assert got == expected
