@@ -148,6 +148,17 @@ def clean_savings(raw: DataFrame) -> DataFrame:
                     "goal", "description", "deposit", "target", "saved_to_date"))
 
 
+def stamp_entries(rows: DataFrame, batch_id: str, order_col: str, as_of: str | None = None) -> DataFrame:
+    """Give new rows a deterministic ``entry_id`` (hash of account, batch and
+    ``order_col``) and, when ``as_of`` is given, that posting date."""
+    entry_id = F.sha2(F.concat_ws("|", F.col("account_id").cast("string"), F.lit(batch_id),
+                                  F.col(order_col).cast("string")), 256)
+    out = rows.withColumn("entry_id", entry_id)
+    if as_of is not None:
+        out = out.withColumn("entry_date", F.lit(as_of).cast("date"))
+    return out
+
+
 TYPED = {"expense": typed_expenses, "income": typed_income, "savings": typed_savings}
 CLEAN = {"expense": clean_expenses, "income": clean_income, "savings": clean_savings}
 
