@@ -1,11 +1,9 @@
 """End-to-end jobs: apply a day's requests, and the nightly account refresh.
 
 ``apply_requests`` applies every request kind to the clean ledgers and the
-watchlists.  Requests of one kind keep their one-at-a-time semantics (see
-:mod:`ledgerwise.operators.requests`); across kinds the phases run in this
-order: salary, deletions, goal creation, deposits, watchlist additions,
-watchlist removals.  A deposit therefore sees goals created in the same
-batch, and a deletion never removes rows the same batch adds.
+watchlists in arrival order: a deposit sees only goals that exist when it
+arrives, a deletion removes rows that earlier requests of the day added, and
+a goal deleted earlier in the day can be created again.
 
 ``account_refresh_job`` is the nightly entry point: clean the raw ledgers,
 take in free-text entries, apply the requests, write the ledgers and read
@@ -19,57 +17,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.text import strip_markdown
-from ledgerwise.operators import (ingest, market, phrases, rankings, reports, requests, rollups,
-                                  watchlists)
+from ledgerwise.operators import (ingest, market, phrases, rankings, reports, request_day,
+                                  requests, rollups, watchlists)
 from ledgerwise.sources import raw, state_documents
 from ledgerwise.sources.storage import write_new
 
 
 def apply_requests(expenses: DataFrame, income: DataFrame, savings: DataFrame, watch: DataFrame,
                    reqs: DataFrame, instruments: DataFrame) -> dict[str, DataFrame]:
-    """Updated clean ledgers and watchlists, plus one outcome row per request."""
-    outcomes = []
-
-    income2 = requests.replace_fixed_salary(income, reqs).select(*income.columns)
-    salary = requests.strict_amount_check(reqs).filter(F.col("request") == "set_salary") \
-        .select("request_id", "account_id", "request", "reject_reason")
-    outcomes.append(salary)
-
-    deleted = requests.delete_labels(expenses, income2, savings, reqs)
-    outcomes.append(deleted.join(reqs.select("request_id", "request"), "request_id").select(
-        "request_id", "account_id", "request",
-        F.when(F.col("label_key").isNull(), F.lit("blank_label")).alias("reject_reason")))
-    expenses2 = requests.apply_deletions(expenses, "category_key", "expense", reqs)
-    income2 = requests.apply_deletions(income2, "source_key", "income", reqs)
-    savings2 = requests.apply_deletions(savings, "goal_key", "savings", reqs)
-
-    created = requests.create_goals(savings2, reqs)
-    outcomes.append(created.select("request_id", "account_id", F.lit("create_goal").alias("request"),
-                                   "reject_reason"))
-    savings3 = requests.append_rows(savings2, requests.goal_opening_rows(created), "request_id")
-
-    goals = rollups.savings_by_goal(savings3)
-    deposits = requests.post_deposits(savings3, goals, reqs)
-    outcomes.append(deposits.select("request_id", "account_id", F.lit("deposit").alias("request"),
-                                    "reject_reason"))
-    savings4 = requests.append_rows(savings3, requests.deposit_rows(deposits, reqs), "request_id")
-
-    adds = watchlists.watchlist_additions(watch, reqs, instruments)
-    outcomes.append(adds.select("request_id", "account_id", F.lit("watch_add").alias("request"),
-                                "reject_reason"))
-    watch2 = watchlists.apply_watchlist_additions(watch, adds)
-    watch3 = watchlists.watchlist_removals(watch2, reqs)
-    removes = reqs.filter(F.col("request") == "watch_remove").select(
-        "request_id", "account_id", "request", F.lit(None).cast("string").alias("reject_reason"))
-    outcomes.append(removes)
-
-    merged = outcomes[0]
-    for part in outcomes[1:]:
-        merged = merged.unionByName(part)
-    merged = merged.withColumn("accepted", F.col("reject_reason").isNull())
-    return {"expenses": expenses2, "income": income2, "savings": savings4, "watchlists": watch3,
-            "outcomes": merged.select("request_id", "account_id", "request", "accepted",
-                                      "reject_reason")}
+    """Updated clean ledgers and watchlists, plus one outcome row per request,
+    with every request applied in arrival order (see
+    :mod:`ledgerwise.operators.request_day`)."""
+    return request_day.apply_day(expenses, income, savings, watch, reqs, instruments)
 
 
 def apply_ledger_requests(spark: SparkSession, root: str) -> DataFrame:
