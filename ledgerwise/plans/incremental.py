@@ -12,6 +12,11 @@ Reading resolves each ``entry_id`` to its row from the latest day and, within
 it, the latest run: a new id is inserted, a known one is replaced by the
 arriving row.  Re-running a day appends the same rows under a newer run,
 which changes nothing in what is read.  Nothing is ever deleted.
+
+Runs are partition folders (``merge_run=<n>/ingest_day=<day>``), so
+:func:`compact` can write the resolved ledger as a base snapshot tagged with
+the last run it covers; readers then combine that base with the runs after
+it only, which the run partitioning prunes.
 """
 
 from __future__ import annotations
@@ -24,6 +29,7 @@ from ledgerwise.operators.ingest import clean_expenses
 from ledgerwise.sources.storage import path_exists
 
 PROGRESS = "progress"
+BASES = "bases"
 DAY = "ingest_day"
 RUN = "merge_run"
 
@@ -47,7 +53,7 @@ def _append(spark: SparkSession, dated: DataFrame, table: str, run: int, last_da
     # large day across tasks by entry_id.
     rows = clean_day_batches(dated).withColumn(RUN, F.lit(run)) \
         .repartitionByRange(DAY, "entry_id")
-    rows.write.mode("append").partitionBy(DAY).parquet(f"{table}/data")
+    rows.write.mode("append").partitionBy(RUN, DAY).parquet(f"{table}/data")
     spark.createDataFrame([(run, last_day)], f"{RUN} int, last_day date") \
         .write.mode("append").parquet(f"{table}/{PROGRESS}")
 
@@ -82,12 +88,45 @@ def clean_day_batches(dated: DataFrame) -> DataFrame:
     return clean_expenses(dated, keep=(DAY,))
 
 
+def _latest_base(spark: SparkSession, table: str):
+    log = f"{table}/{BASES}"
+    if not path_exists(spark, log):
+        return None
+    return spark.read.parquet(log).agg(F.max(RUN)).first()[0]
+
+
+def _resolve(rows: DataFrame) -> DataFrame:
+    cols = [c for c in rows.columns if c not in ("entry_id", DAY, RUN)]
+    latest = rows.groupBy("entry_id").agg(
+        F.max_by(F.struct(*cols, F.col(DAY), F.col(RUN)), F.struct(DAY, RUN)).alias("_r"))
+    return latest.select("entry_id", *[F.col(f"_r.{c}").alias(c) for c in cols + [DAY, RUN]])
+
+
+def _resolved(spark: SparkSession, table: str) -> DataFrame:
+    data = spark.read.parquet(f"{table}/data")
+    base_run = _latest_base(spark, table)
+    if base_run is not None:
+        base = spark.read.parquet(f"{table}/base/{RUN}={base_run}")
+        newer = data.filter(F.col(RUN) > F.lit(base_run)).select(*base.columns)
+        data = base.unionByName(newer)
+    return _resolve(data)
+
+
+def compact(spark: SparkSession, table: str):
+    """Write the resolved ledger as a base snapshot covering every run so far,
+    and record it; later reads start from it.  Returns the run it covers."""
+    _, run = _progress(spark, table)
+    if run == 0 or _latest_base(spark, table) == run:
+        return None
+    resolved = _resolved(spark, table).filter(F.col(RUN) <= F.lit(run))
+    resolved.write.mode("errorifexists").parquet(f"{table}/base/{RUN}={run}")
+    spark.createDataFrame([(run,)], f"{RUN} int").write.mode("append") \
+        .parquet(f"{table}/{BASES}")
+    return run
+
+
 def current_ledger(spark: SparkSession, table: str) -> DataFrame:
     """The merged ledger: per entry_id the row of its latest day and run."""
-    data = spark.read.parquet(f"{table}/data")
-    cols = [c for c in data.columns if c not in ("entry_id", DAY, RUN)]
-    latest = data.groupBy("entry_id").agg(
-        F.max_by(F.struct(*cols), F.struct(DAY, RUN)).alias("_r"))
-    return latest.select("entry_id", *[F.col(f"_r.{c}").alias(c) for c in cols]) \
-        .select("entry_id", "account_id", "seq", "entry_date", "category_key", "category",
-                "amount", "description")
+    return _resolved(spark, table).select(
+        "entry_id", "account_id", "seq", "entry_date", "category_key", "category", "amount",
+        "description")

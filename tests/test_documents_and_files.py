@@ -119,6 +119,10 @@ def test_incremental_merge_equals_full_ingest(spark, tiny, scratch):
     assert incremental.merge_arrivals(spark, arrivals, table) == final
     again = incremental.current_ledger(spark, table)
     assert again.exceptAll(expected).count() == 0 and again.count() == expected.count()
+    assert incremental.compact(spark, table) is not None
+    incremental.merge_day(spark, arrivals, table, "2024-02-01")
+    compacted = incremental.current_ledger(spark, table)
+    assert compacted.exceptAll(expected).count() == 0 and compacted.count() == expected.count()
 
 
 def test_publish_report_tables(spark, tiny):
