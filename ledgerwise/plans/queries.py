@@ -385,12 +385,12 @@ def publish_report_tables(spark, root):
 # ---- incremental and nightly jobs --------------------------------------------------------
 
 def incremental_ledger_merge(spark, root):
-    """Merge all daily arrival batches into a fresh ledger table, compact it
-    into a base snapshot and read it."""
+    """Merge all daily arrival batches into a fresh ledger table and read it
+    (``incremental.compact`` folds the runs into a base snapshot when reads
+    should no longer scan every run)."""
     from ledgerwise.plans import incremental
     table = fresh_work_dir(spark, "expense-ledger")
     incremental.merge_arrivals(spark, raw.expense_entries(spark, root), table)
-    incremental.compact(spark, table)
     return incremental.current_ledger(spark, table)
 
 
