@@ -13,7 +13,7 @@ it, the latest run: a new id is inserted, a known one is replaced by the
 arriving row.  Re-running a day appends the same rows under a newer run,
 which changes nothing in what is read.  Nothing is ever deleted.
 
-Runs are partition folders (``merge_run=<n>/ingest_day=<day>``), so
+Runs are partition folders (``merge_run=<n>/ingest_month=<yyyy-MM>``), so
 :func:`compact` can write the resolved ledger as a base snapshot tagged with
 the last run it covers; readers then combine that base with the runs after
 it only, which the run partitioning prunes.
@@ -31,6 +31,7 @@ from ledgerwise.sources.storage import path_exists
 PROGRESS = "progress"
 BASES = "bases"
 DAY = "ingest_day"
+MONTH = "ingest_month"
 RUN = "merge_run"
 
 
@@ -49,11 +50,13 @@ def last_merged_day(spark: SparkSession, table: str):
 
 
 def _append(spark: SparkSession, dated: DataFrame, table: str, run: int, last_day) -> None:
-    # Range-partitioning by day keeps each day in few files, and splits a
-    # large day across tasks by entry_id.
+    # Folders per run and arrival month (the day stays a column): a backlog of
+    # many days does not explode into one small file per day.  Range
+    # partitioning keeps a month in few files and splits a large one by entry_id.
     rows = clean_day_batches(dated).withColumn(RUN, F.lit(run)) \
+        .withColumn(MONTH, F.date_format(DAY, "yyyy-MM")) \
         .repartitionByRange(DAY, "entry_id")
-    rows.write.mode("append").partitionBy(RUN, DAY).parquet(f"{table}/data")
+    rows.write.mode("append").partitionBy(RUN, MONTH).parquet(f"{table}/data")
     spark.createDataFrame([(run, last_day)], f"{RUN} int, last_day date") \
         .write.mode("append").parquet(f"{table}/{PROGRESS}")
 
@@ -103,7 +106,7 @@ def _resolve(rows: DataFrame) -> DataFrame:
 
 
 def _resolved(spark: SparkSession, table: str) -> DataFrame:
-    data = spark.read.parquet(f"{table}/data")
+    data = spark.read.parquet(f"{table}/data").drop(MONTH)
     base_run = _latest_base(spark, table)
     if base_run is not None:
         base = spark.read.parquet(f"{table}/base/{RUN}={base_run}")
