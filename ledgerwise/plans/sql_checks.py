@@ -854,7 +854,7 @@ SELECT report_id, account_id,
 FROM report_texts"""
 
 
-def oracle_statements() -> dict[str, str]:
+def sql_statements() -> dict[str, str]:
     """Query name -> reference SQL, for every constant above."""
     return {name[:-4].lower(): sql for name, sql in globals().items()
             if name.endswith("_SQL") and isinstance(sql, str) and not name.startswith("_")}

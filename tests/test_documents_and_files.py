@@ -70,7 +70,7 @@ def test_csv_import(spark, scratch):
     def write(account, text):
         folder = os.path.join(scratch, f"account_id={account}")
         os.makedirs(folder, exist_ok=True)
-        with open(os.path.join(folder, "gastos.csv"), "w", encoding="utf-8") as fh:
+        with open(os.path.join(folder, "expenses.csv"), "w", encoding="utf-8") as fh:
             fh.write(text)
     write(7, "departamento,gasto_total\nAlimentação,520\n  LAZER ,12,50\n,\nOutros,90\n")
     write(8, "nota,gasto_total,departamento\nx,10.5,Saúde\ny,abc,\"Moradia, casa\"\n")
