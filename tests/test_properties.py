@@ -83,3 +83,24 @@ def test_no_cartesian_products(spark, tiny):
 def test_top_k_limits_before_the_shuffle(spark, tiny):
     plan = _plan(queries.recent_income(spark, tiny))
     assert "WindowGroupLimit" in plan
+
+
+def test_chunked_running_equals_one_window(spark, odd):
+    """Small chunks (8 seq values each) must give the same row numbers and
+    running sums as a single window over each group."""
+    from pyspark.sql.window import Window
+    from ledgerwise.operators.ordering import chunked_running
+    savings = queries.ingest_savings_ledger(spark, odd) \
+        .withColumn("_g", F.coalesce("goal_key", F.lit(""))) \
+        .withColumn("_c", F.shiftright("seq", 3))
+    got = chunked_running(savings, ["account_id", "_g"], ["_c"], [F.col("seq")], "run",
+                          value=F.col("deposit"))
+    got = chunked_running(got, ["account_id"], ["_c"], [F.col("seq")], "pos")
+    whole = Window.partitionBy("account_id", "_g").orderBy("seq") \
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expected = savings.withColumn("run", F.sum("deposit").over(whole)) \
+        .withColumn("pos", F.row_number().over(Window.partitionBy("account_id").orderBy("seq")))
+    cols = ["entry_id", "run", "pos"]
+    assert got.select(*cols).exceptAll(expected.select(*cols)).count() == 0
+    assert got.count() == expected.count()
+    assert got.select("_c").distinct().count() > 100
