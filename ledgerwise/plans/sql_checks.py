@@ -836,6 +836,27 @@ LEFT JOIN recent_lines rl ON c.account_id = rl.account_id
 WHERE n_exp > 0 OR n_inc > 0"""
 
 
+REPLACE_FIXED_SALARY_SQL = _more(_INC, _STRICT) + f"""
+winners AS (
+  SELECT c.account_id, arg_max(c.request_id, c.request_id) AS request_id,
+         arg_max(c.v, c.request_id) AS amount, arg_max(r.requested_at, c.request_id) AS at
+  FROM reasoned c JOIN ledger_requests r ON c.request_id = r.request_id
+  WHERE c.request = 'set_salary' AND c.reject_reason IS NULL
+  GROUP BY c.account_id),
+last_seq AS (SELECT account_id, max(seq) AS s FROM inc GROUP BY account_id)
+SELECT i.account_id, i.seq, i.entry_id, i.entry_date, i.source_key,
+       {L('i.source_key')} AS source, i.amount, i.description
+FROM inc i
+WHERE i.account_id NOT IN (SELECT account_id FROM winners)
+   OR i.source_key IS NULL OR i.source_key <> 'salario fixo'
+UNION ALL
+SELECT w.account_id, coalesce(l.s, 0) + 1,
+       'salary-' || CAST(w.account_id AS VARCHAR) || '-' || CAST(w.request_id AS VARCHAR),
+       CAST(timezone('UTC', w.at) AS DATE), 'salario fixo', 'Salario fixo',
+       CAST(w.amount AS DECIMAL(18,2)), 'Salário Fixo Mensal (Salario fixo)'
+FROM winners w LEFT JOIN last_seq l ON w.account_id = l.account_id"""
+
+
 # Python's white-space class, for RE2 patterns.
 _PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
