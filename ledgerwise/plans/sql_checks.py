@@ -857,6 +857,37 @@ SELECT w.account_id, coalesce(l.s, 0) + 1,
 FROM winners w LEFT JOIN last_seq l ON w.account_id = l.account_id"""
 
 
+_PREPOSITION_LIST = ("['de', 'do', 'da', 'dos', 'das', 'no', 'na', 'nos', 'nas', 'em', 'com', "
+                     "'para', 'pra']")
+
+EXTRACT_ENTRIES_FROM_PHRASES_SQL = f"""
+WITH n AS (
+  SELECT phrase_id, account_id, kind, phrase,
+         regexp_matches(phrase, '[0-9]') AS has_number,
+         regexp_extract(phrase, '(?s)^[^0-9]*([0-9]+)(?:[.,]([0-9]{{1,2}}))?(.*)$', 1) AS whole,
+         regexp_extract(phrase, '(?s)^[^0-9]*([0-9]+)(?:[.,]([0-9]{{1,2}}))?(.*)$', 2) AS decimals,
+         regexp_extract(phrase, '(?s)^[^0-9]*([0-9]+)(?:[.,]([0-9]{{1,2}}))?(.*)$', 3) AS rest
+  FROM entry_phrases),
+w AS (SELECT *, string_split_regex(regexp_replace(rest, '^\\s+', ''), '\\s+') AS words FROM n),
+p AS (SELECT *, list_position(list_transform(words, lambda x: list_contains({_PREPOSITION_LIST},
+                                                                       lower(x))), true) AS idx
+      FROM w),
+l AS (SELECT *,
+             CASE WHEN idx IS NOT NULL THEN {strip_ws_sql(
+                 "regexp_replace(regexp_replace(rest, '^\\s*(\\S+\\s+){' || "
+                 "CAST(idx - 1 AS VARCHAR) || '}\\S+', ''), '^\\s', '')")} END AS label_text,
+             CASE WHEN decimals <> '' THEN whole || '.' || decimals ELSE whole END AS number
+      FROM p),
+r AS (SELECT *, CASE WHEN NOT has_number THEN 'no_amount'
+                     WHEN idx IS NULL OR label_text = '' THEN 'no_label' END AS reason
+      FROM l)
+SELECT phrase_id, account_id, kind,
+       CASE WHEN reason IS NULL THEN label_text || ',' || number END AS reply,
+       CASE WHEN reason IS NULL THEN {K('label_text')} END AS label_key,
+       reason AS reject_reason
+FROM r"""
+
+
 # Python's white-space class, for RE2 patterns.
 _PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
