@@ -59,139 +59,169 @@ def ingest_savings_ledger(spark: SparkSession, root: str) -> DataFrame:
 # ---- rollups ---------------------------------------------------------------------------
 
 def income_by_source(spark, root):
+    """Total income and entries per account and source key."""
     return rollups.income_by_source(_income(spark, root, _LABEL_TOTALS))
 
 
 def expenses_by_category(spark, root):
+    """Total spending and entries per account and category key."""
     return rollups.expenses_by_category(_expenses(spark, root, _LABEL_TOTALS))
 
 
 def savings_by_goal(spark, root):
+    """Saved amount, current target and deposits per account and goal key."""
     return rollups.savings_by_goal(_savings(spark, root, _GOALS))
 
 
 def account_balance(spark, root):
+    """All-time income, expenses, savings and balance per account."""
     return rollups.account_balance(_expenses(spark, root, _DATED), _income(spark, root, _DATED),
                                    _savings(spark, root, ["account_id", "entry_date", "deposit"]))
 
 
 def account_balance_in_period(spark, root):
+    """Income, expenses, savings and balance per account over the report year."""
     return rollups.account_balance_in_period(
         _expenses(spark, root, _DATED), _income(spark, root, _DATED),
         _savings(spark, root, ["account_id", "entry_date", "deposit"]), PERIOD_FROM, PERIOD_TO)
 
 
 def goal_progress(spark, root):
+    """Progress and status of every savings goal."""
     return rollups.goal_progress(savings_by_goal(spark, root))
 
 
 def monthly_cashflow(spark, root):
+    """Income and expenses per account and calendar month."""
     return rollups.monthly_cashflow(_expenses(spark, root, _DATED), _income(spark, root, _DATED))
 
 
 def account_month_statement(spark, root):
+    """Monthly statement per account with a running closing balance."""
     return rollups.account_month_statement(
         _expenses(spark, root, _DATED), _income(spark, root, _DATED),
         _savings(spark, root, ["account_id", "entry_date", "deposit"]))
 
 
 def commitment_risk(spark, root):
+    """High-risk flag when all-time expenses exceed 70% of income."""
     return rollups.commitment_risk(_expenses(spark, root, _DATED), _income(spark, root, _DATED))
 
 
 def income_concentration(spark, root):
+    """Number of income sources, the main one and its share."""
     return rollups.income_concentration(income_by_source(spark, root))
 
 
 def savings_overview(spark, root):
+    """Total saved, total targeted and goals completed per account."""
     return rollups.savings_overview(goal_progress(spark, root))
 
 
 def monthly_category_spend(spark, root):
+    """Spending per account, month and category."""
     return rollups.monthly_category_spend(
         _expenses(spark, root, ["account_id", "entry_date", "raw_label", "amount"]))
 
 
 def fleet_category_monthly(spark, root):
+    """Fleet-wide spending, entries and spending accounts per month and category."""
     return rollups.fleet_category_monthly(
         _expenses(spark, root, ["account_id", "entry_date", "raw_label", "amount"]))
 
 
 def approx_category_spend_quantiles(spark, root):
+    """Approximate p50, p90 and p99 of positive entry amounts per category."""
     return rollups.approx_category_spend_quantiles(ingest_expense_ledger(spark, root))
 
 
 def approx_active_accounts(spark, root):
+    """Approximate distinct spending accounts per month and category."""
     return rollups.approx_active_accounts(ingest_expense_ledger(spark, root))
 
 
 # ---- rankings ----------------------------------------------------------------------------
 
 def goal_running_total(spark, root):
+    """Running deposits per goal after each savings row."""
     return rankings.goal_running_total(ingest_savings_ledger(spark, root))
 
 
 def top_expense_categories(spark, root):
+    """Each account's five largest expense categories."""
     return rankings.top_expense_categories(expenses_by_category(spark, root), k=5)
 
 
 def expense_distribution(spark, root):
+    """The spending pie: ten largest positive categories and a remainder."""
     return rankings.expense_distribution(expenses_by_category(spark, root), k=10)
 
 
 def last_n_months(spark, root):
+    """Each account's latest twelve months that have entries."""
     return rankings.last_n_months(monthly_cashflow(spark, root), n=12)
 
 
 def recent_income(spark, root):
+    """Income of each account's last three entries, per month."""
     return rankings.recent_income(
         _income(spark, root, ["account_id", "seq", "entry_date", "amount"]), n=3)
 
 
 def ranked_breakdown(spark, root):
+    """All categories and sources ranked within each side, with side totals."""
     return rankings.ranked_breakdown(expenses_by_category(spark, root),
                                      income_by_source(spark, root))
 
 
 def expense_attention_points(spark, root):
+    """Each category as a share of income; the three largest flagged."""
     return rankings.expense_attention_points(expenses_by_category(spark, root),
                                              account_balance(spark, root), k=3)
 
 
 def nearest_goal(spark, root):
+    """Each account's unfinished goal closest to completion."""
     return rankings.nearest_goal(goal_progress(spark, root))
 
 
 # ---- reports -----------------------------------------------------------------------------
 
 def ledger_overview(spark, root):
+    """The main ledger view: signed rows per source, category and funded goal."""
     return reports.ledger_overview(income_by_source(spark, root), expenses_by_category(spark, root),
                                    savings_by_goal(spark, root), REPORT_DATE)
 
 
 def transaction_detail(spark, root):
+    """Every income and expense entry, signed and numbered per account."""
     return reports.transaction_detail(ingest_expense_ledger(spark, root),
                                       ingest_income_ledger(spark, root))
 
 
 def savings_detail(spark, root):
+    """Every savings row in entry order, numbered per account."""
     return reports.savings_detail(ingest_savings_ledger(spark, root))
 
 
 def category_summary(spark, root):
+    """Sources and categories stacked with unsigned totals."""
     return reports.category_summary(income_by_source(spark, root),
                                     expenses_by_category(spark, root))
 
 
 def goal_summary(spark, root):
+    """Goals with saved, target and progress, largest saved first."""
     return reports.goal_summary(goal_progress(spark, root))
 
 
 def totals_summary(spark, root):
+    """Four headline figures per account as metric rows."""
     return reports.totals_summary(account_balance(spark, root))
 
 
 def display_amounts(spark, root):
+    """Currency and percent display texts of each goal."""
     return reports.display_amounts(goal_progress(spark, root))
 
 
@@ -204,6 +234,7 @@ def _ledger_counts(spark, root):
 
 
 def financial_context(spark, root):
+    """A plain-text financial profile per account."""
     return reports.financial_context(account_balance(spark, root),
                                      top_expense_categories(spark, root),
                                      recent_income(spark, root), commitment_risk(spark, root),
@@ -211,6 +242,7 @@ def financial_context(spark, root):
 
 
 def report_brief(spark, root):
+    """Per-account analysis brief with a text summary."""
     return reports.report_brief(account_balance(spark, root), income_concentration(spark, root),
                                 savings_overview(spark, root),
                                 expense_attention_points(spark, root), nearest_goal(spark, root),
@@ -220,43 +252,52 @@ def report_brief(spark, root):
 # ---- market and watchlists ---------------------------------------------------------------
 
 def load_price_bars(spark, root):
+    """One bar per ticker and day (latest fetch), NaN as NULL."""
     return market.load_price_bars(raw.price_bars(spark, root))
 
 
 def normalized_watchlists(spark, root):
+    """Each account's cleaned ticker list (defaults when none was saved)."""
     return watchlists.normalized_watchlists(raw.watchlists(spark, root))
 
 
 def price_moves(spark, root):
+    """Daily change and trend of every bar with a close."""
     return market.price_moves(load_price_bars(spark, root))
 
 
 def latest_quotes(spark, root):
+    """Latest close and same-day change of every watched ticker."""
     return market.latest_quotes(normalized_watchlists(spark, root), load_price_bars(spark, root),
                                 QUOTE_DATE)
 
 
 def quote_trend(spark, root):
+    """Trend label and display texts of each watched quote."""
     return market.quote_trend(latest_quotes(spark, root))
 
 
 def price_history(spark, root):
+    """Six months of closes for every watched ticker, with names."""
     return market.price_history(normalized_watchlists(spark, root), load_price_bars(spark, root),
                                 raw.instruments(spark, root), QUOTE_DATE, months=6)
 
 
 def watchlist_popularity(spark, root):
+    """Watchers per ticker and whether it is known and has bars."""
     return market.watchlist_popularity(normalized_watchlists(spark, root),
                                        raw.instruments(spark, root), load_price_bars(spark, root))
 
 
 def watchlist_additions(spark, root):
+    """Outcome of each add-ticker request."""
     return watchlists.watchlist_additions(normalized_watchlists(spark, root),
                                           raw.ledger_requests(spark, root),
                                           raw.instruments(spark, root))
 
 
 def watchlist_removals(spark, root):
+    """Watchlists left after the remove-ticker requests."""
     return watchlists.watchlist_removals(normalized_watchlists(spark, root),
                                          raw.ledger_requests(spark, root))
 
@@ -264,15 +305,18 @@ def watchlist_removals(spark, root):
 # ---- maintenance requests -----------------------------------------------------------------
 
 def strict_amount_check(spark, root):
+    """Strict validation of typed request amounts, with reasons."""
     return requests.strict_amount_check(raw.ledger_requests(spark, root))
 
 
 def replace_fixed_salary(spark, root):
+    """The income ledger after set-salary requests."""
     return requests.replace_fixed_salary(ingest_income_ledger(spark, root),
                                          raw.ledger_requests(spark, root))
 
 
 def delete_labels(spark, root):
+    """Rows each delete request removes."""
     return requests.delete_labels(
         ingest.clean_expenses(raw.expense_entries(spark, root)),
         ingest.clean_income(raw.income_entries(spark, root)),
@@ -281,11 +325,13 @@ def delete_labels(spark, root):
 
 
 def create_goals(spark, root):
+    """Outcome of each create-goal request."""
     return requests.create_goals(ingest_savings_ledger(spark, root),
                                  raw.ledger_requests(spark, root)).drop("_entry_date")
 
 
 def post_deposits(spark, root):
+    """Outcome of each deposit request, with the running saved total."""
     return requests.post_deposits(ingest_savings_ledger(spark, root), savings_by_goal(spark, root),
                                   raw.ledger_requests(spark, root))
 
@@ -293,10 +339,12 @@ def post_deposits(spark, root):
 # ---- free-text entries ----------------------------------------------------------------------
 
 def ingest_entry_phrases(spark, root):
+    """Ledger rows from extractor replies, with reject reasons."""
     return phrases.ingest_entry_phrases(raw.entry_phrases(spark, root))
 
 
 def extract_entries_from_phrases(spark, root):
+    """Label and amount of each phrase by the fixed extraction rule."""
     return phrases.extract_entries_from_phrases(raw.entry_phrases(spark, root))
 
 
@@ -315,22 +363,27 @@ def _raw_ledgers(spark, root):
 
 
 def ledger_quality_report(spark, root):
+    """Copies and unreadable values per account and ledger."""
     return quality.ledger_quality_report(*_raw_ledgers(spark, root))
 
 
 def late_entries(spark, root):
+    """Entries that arrived more than a week late, per account and month."""
     return quality.late_entries(*_raw_ledgers(spark, root))
 
 
 def suspected_double_imports(spark, root):
+    """Groups of entries that look imported twice."""
     return quality.suspected_double_imports(ingest_expense_ledger(spark, root))
 
 
 def label_spelling_variants(spark, root):
+    """Labels written in several spellings of one key."""
     return quality.label_spelling_variants(*_raw_ledgers(spark, root))
 
 
 def canonical_labels(spark, root):
+    """Every distinct raw label with its key and display label."""
     exp, inc, sav = _raw_ledgers(spark, root)
     raws = (exp.select(F.col("category").alias("raw_label"))
             .union(inc.select(F.col("source").alias("raw_label")))
@@ -341,11 +394,13 @@ def canonical_labels(spark, root):
 
 
 def saved_to_date_audit(spark, root):
+    """Savings rows whose stored running total is wrong."""
     savings = ingest_savings_ledger(spark, root)
     return quality.saved_to_date_audit(savings, rankings.goal_running_total(savings))
 
 
 def goal_completion_dates(spark, root):
+    """The entry that first brought each goal to its target."""
     savings = ingest_savings_ledger(spark, root)
     return quality.goal_completion_dates(savings, rankings.goal_running_total(savings),
                                          savings_by_goal(spark, root))
@@ -354,16 +409,19 @@ def goal_completion_dates(spark, root):
 # ---- saved-state documents ------------------------------------------------------------------
 
 def import_state_documents(spark, root):
+    """Ledger rows of each account's latest valid saved-state document."""
     return state_documents.import_state_documents(raw.state_documents(spark, root))
 
 
 def export_state_documents(spark, root):
+    """One saved-state document per account from the clean ledgers."""
     return state_documents.export_state_documents(
         ingest_expense_ledger(spark, root), ingest_income_ledger(spark, root),
         ingest_savings_ledger(spark, root), normalized_watchlists(spark, root))
 
 
 def reconcile_state_documents(spark, root):
+    """Latest documents compared with the clean ledgers."""
     from ledgerwise.operators.reconcile import reconcile_documents
     return reconcile_documents(import_state_documents(spark, root),
                                ingest_expense_ledger(spark, root),
@@ -408,10 +466,12 @@ def account_refresh(spark, root):
 # ---- report texts ------------------------------------------------------------------------
 
 def clean_report_texts(spark, root):
+    """Report texts without Markdown marks."""
     from ledgerwise.functions.text import strip_markdown
     return raw.report_texts(spark, root).select(
         "report_id", "account_id", strip_markdown("text").alias("clean_text"))
 
 
 def budget_overruns(spark, root):
+    """Months of spending above 1.5 times the trailing three-month average."""
     return rankings.budget_overruns(monthly_category_spend(spark, root))
