@@ -2,13 +2,13 @@
 
 Each function takes ``(spark, root)``, where ``root`` holds the raw tables as
 ``<name>.parquet``, and returns a lazy DataFrame.  They wire readers,
-cleaning and the operators together; no data is collected.
+cleaning and the operators together; no ledger data is gathered on the Spark
+driver (only row counts of small tables that decide on a broadcast).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import (categorizer, ingest, market, phrases, quality, rankings,

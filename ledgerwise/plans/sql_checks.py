@@ -888,6 +888,88 @@ SELECT phrase_id, account_id, kind,
 FROM r"""
 
 
+def _percent_tenths_sql(saved: str, target: str) -> str:
+    a = f"(CAST({saved} * 100 AS HUGEINT) * 1000)"
+    b = f"CAST({target} * 100 AS HUGEINT)"
+    tenths = (f"(CASE WHEN {target} > 0 THEN sign({a}) * ((2 * abs({a}) + {b}) // (2 * {b})) "
+              f"ELSE 0 END)")
+    return (f"(CASE WHEN {tenths} < 0 THEN '-' ELSE '' END || "
+            f"format('{{:,}}', CAST(abs({tenths}) // 10 AS BIGINT)) || '.' || "
+            f"CAST(abs({tenths}) % 10 AS VARCHAR) || '%')")
+
+
+REPORT_BRIEF_SQL = _more(_EXP, _INC, _SAV, _TAGGED, _BALANCE, _BY_CAT, _BY_SRC, _BY_GOAL,
+                         _PROGRESS) + f"""
+conc AS (
+  SELECT account_id, n, source AS main_source,
+         CASE WHEN all_total <> 0 THEN total::DOUBLE / all_total::DOUBLE * 100.0 END AS main_share
+  FROM (SELECT *, row_number() OVER (PARTITION BY account_id
+                                     ORDER BY total DESC, source ASC NULLS LAST) AS rk,
+               count(*) OVER (PARTITION BY account_id) AS n,
+               sum(total) OVER (PARTITION BY account_id) AS all_total
+        FROM by_src) WHERE rk = 1),
+overview AS (
+  SELECT account_id,
+         CASE WHEN sum(coalesce(target, 0)) > 0
+              THEN sum(saved)::DOUBLE / sum(coalesce(target, 0))::DOUBLE * 100.0 ELSE 0.0 END
+           AS overall_progress
+  FROM progress GROUP BY account_id),
+cat_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id
+                               ORDER BY total DESC, category ASC NULLS LAST) AS rk
+  FROM by_cat),
+src_ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY account_id
+                               ORDER BY total DESC, source ASC NULLS LAST) AS rk
+  FROM by_src),
+attention AS (
+  SELECT account_id, list(coalesce(category, 'N/A') ORDER BY rk) AS labels
+  FROM cat_ranked WHERE rk <= 3 GROUP BY account_id),
+nearest AS (
+  SELECT account_id, goal FROM (
+    SELECT *, row_number() OVER (PARTITION BY account_id
+                                 ORDER BY progress DESC, goal ASC NULLS LAST) AS rk
+    FROM progress WHERE status = 'progresso') WHERE rk = 1),
+income_lines AS (
+  SELECT account_id, string_agg('- ' || coalesce(source, 'N/A') || ': '
+                                || {_money_sql('total')} || chr(10), '' ORDER BY rk) AS t
+  FROM src_ranked GROUP BY account_id),
+expense_lines AS (
+  SELECT account_id, string_agg('- ' || coalesce(category, 'N/A') || ': '
+                                || {_money_sql('total')} || chr(10), '' ORDER BY rk) AS t
+  FROM cat_ranked GROUP BY account_id),
+goal_lines AS (
+  SELECT account_id,
+         string_agg('- ' || coalesce(goal, 'N/A') || ': ' || {_money_sql('saved')} || ' de '
+                    || coalesce({_money_sql('target')}, 'N/A') || ' ('
+                    || {_percent_tenths_sql('saved', 'target')} || ')' || chr(10), ''
+                    ORDER BY saved DESC, goal ASC NULLS LAST) AS t
+  FROM progress GROUP BY account_id),
+b AS (
+  SELECT account_id, income, expenses, savings,
+         CAST(income - expenses - savings AS DECIMAL(38,2)) AS balance
+  FROM balance)
+SELECT b.account_id, b.balance, CAST(coalesce(conc.n, 0) AS BIGINT) AS n_sources,
+       conc.main_source, conc.main_share, overview.overall_progress,
+       coalesce(attention.labels, []::VARCHAR[]) AS attention, nearest.goal AS nearest_goal,
+       regexp_replace('Saldo: ' || {_money_sql('b.balance')} || chr(10)
+         || 'Renda Total: ' || {_money_sql('b.income')} || chr(10)
+         || coalesce(il.t, 'Nenhuma fonte de renda foi registrada.' || chr(10))
+         || 'Gastos Totais: ' || {_money_sql('b.expenses')} || chr(10)
+         || coalesce(el.t, '')
+         || 'Metas de Poupança:' || chr(10)
+         || coalesce(gl.t, 'Nenhuma meta de poupança registrada.' || chr(10)),
+         '\n$', '') AS brief
+FROM b
+LEFT JOIN conc ON b.account_id = conc.account_id
+LEFT JOIN overview ON b.account_id = overview.account_id
+LEFT JOIN attention ON b.account_id = attention.account_id
+LEFT JOIN nearest ON b.account_id = nearest.account_id
+LEFT JOIN income_lines il ON b.account_id = il.account_id
+LEFT JOIN expense_lines el ON b.account_id = el.account_id
+LEFT JOIN goal_lines gl ON b.account_id = gl.account_id"""
+
+
 # Python's white-space class, for RE2 patterns.
 _PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
