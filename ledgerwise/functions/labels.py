@@ -13,17 +13,22 @@ only send the distinct labels of the pre-aggregated rows.
 
 from __future__ import annotations
 
+import sys
 import unicodedata
-from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 
-@lru_cache(maxsize=1 << 16)
+# The UDFs below run in Python workers, which may not have this package on
+# their path; their code is shipped with the task instead of imported.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+
 def canonical_key(text: str | None) -> str | None:
     """Key of one raw label (plain Python; the UDF and tests share it)."""
     if text is None:
