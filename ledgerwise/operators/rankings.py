@@ -166,3 +166,34 @@ def budget_overruns(monthly_spend: DataFrame, months: int = 3, factor: float = 1
         "baseline", (F.col("_before") / F.lit(months)).cast("decimal(38,2)"))
     return flagged.select("account_id", "month", "category_key", "category", "total", "baseline",
                           ratio_percent(F.col("total"), F.col("baseline")).alias("pct_of_baseline"))
+
+
+def savings_pace(savings: DataFrame, goals: DataFrame, as_of: str, months: int = 6) -> DataFrame:
+    """How fast each goal is being funded and when it would reach its target.
+
+    ``monthly_pace``: deposits dated in the ``months`` calendar months up to
+    ``as_of`` (after as_of minus ``months`` months, up to as_of), divided by
+    ``months``.  ``months_to_target``: 0 when the goal is already complete,
+    else the whole months needed at that pace (NULL without a positive pace
+    or target); ``projected_month`` is as_of plus that many months.
+    Inputs: the clean savings ledger and savings_by_goal.
+    """
+    end = F.lit(as_of).cast("date")
+    recent = savings.filter((F.col("entry_date") > F.add_months(end, -months))
+                            & (F.col("entry_date") <= end)) \
+        .withColumn("_g", F.coalesce(F.col("goal_key"), F.lit(NULL_KEY))) \
+        .groupBy("account_id", "_g").agg(F.sum("deposit").alias("_recent"))
+    base = goals.withColumn("_g", F.coalesce(F.col("goal_key"), F.lit(NULL_KEY)))
+    joined = base.join(recent, ["account_id", "_g"], "left")
+    pace = (F.coalesce(F.col("_recent"), F.lit(0)) / F.lit(months)).cast(DEC)
+    remaining = F.col("target") - F.col("saved")
+    needed = (F.when((F.col("target") > 0) & (remaining <= 0), F.lit(0))
+              .when((F.col("target") > 0) & (F.col("monthly_pace") > 0),
+                    F.ceil(remaining / F.col("monthly_pace"))))
+    out = joined.withColumn("monthly_pace", pace).withColumn("months_to_target",
+                                                             needed.cast("long"))
+    projected = F.date_format(F.add_months(end, F.col("months_to_target").cast("int")), "yyyy-MM")
+    return out.select("account_id", "goal_key", "goal", "saved", "target", "monthly_pace",
+                      "months_to_target",
+                      F.when(F.col("months_to_target").isNotNull(), projected)
+                      .alias("projected_month"))

@@ -475,3 +475,9 @@ def clean_report_texts(spark, root):
 def budget_overruns(spark, root):
     """Months of spending above 1.5 times the trailing three-month average."""
     return rankings.budget_overruns(monthly_category_spend(spark, root))
+
+
+def savings_pace(spark, root):
+    """Monthly funding pace of each goal and the month it would reach its target."""
+    return rankings.savings_pace(ingest_savings_ledger(spark, root), savings_by_goal(spark, root),
+                                 QUOTE_DATE, months=6)

@@ -154,3 +154,32 @@ def test_budget_overruns_against_brute_force(spark, odd):
             expected[(acc, month, key)] = (before / 3).quantize(Decimal("0.01"),
                                                                 rounding="ROUND_HALF_UP")
     assert got == expected
+
+
+def test_savings_pace_against_brute_force(spark, odd):
+    import datetime
+    import math
+    from ledgerwise.plans import queries
+    ledger = queries.ingest_savings_ledger(spark, odd).collect()
+    goals = {(r.account_id, r.goal_key): r for r in queries.savings_by_goal(spark, odd).collect()}
+    recent = {}
+    for r in ledger:
+        if r.entry_date and datetime.date(2024, 6, 30) < r.entry_date <= datetime.date(2024, 12, 31):
+            key = (r.account_id, r.goal_key)
+            recent[key] = recent.get(key, Decimal(0)) + r.deposit
+    got = {(r.account_id, r.goal_key): r for r in queries.savings_pace(spark, odd).collect()}
+    assert set(got) == set(goals)
+    for key, g in goals.items():
+        pace = (recent.get(key, Decimal(0)) / 6).quantize(Decimal("0.01"), rounding="ROUND_HALF_UP")
+        row = got[key]
+        assert row.monthly_pace == pace
+        if g.target is not None and g.target > 0 and g.target - g.saved <= 0:
+            expected = 0
+        elif g.target is not None and g.target > 0 and pace > 0:
+            expected = math.ceil((g.target - g.saved) / pace)
+        else:
+            expected = None
+        assert row.months_to_target == expected, key
+        if expected is not None:
+            month = 2024 * 12 + 11 + expected
+            assert row.projected_month == f"{month // 12:04d}-{month % 12 + 1:02d}"
