@@ -187,9 +187,13 @@ def savings_pace(savings: DataFrame, goals: DataFrame, as_of: str, months: int =
     joined = base.join(recent, ["account_id", "_g"], "left")
     pace = (F.coalesce(F.col("_recent"), F.lit(0)) / F.lit(months)).cast(DEC)
     remaining = F.col("target") - F.col("saved")
+    # Whole months needed, exactly: ceil(r / p) on integer cents.
+    r_cents = (remaining * 100).cast("decimal(38,0)")
+    p_cents = (F.col("monthly_pace") * 100).cast("decimal(38,0)")
+    top = (r_cents + p_cents - 1).cast("decimal(38,0)")
+    ceil_months = ((top - top % p_cents) / p_cents).cast("long")
     needed = (F.when((F.col("target") > 0) & (remaining <= 0), F.lit(0))
-              .when((F.col("target") > 0) & (F.col("monthly_pace") > 0),
-                    F.ceil(remaining / F.col("monthly_pace"))))
+              .when((F.col("target") > 0) & (F.col("monthly_pace") > 0), ceil_months))
     out = joined.withColumn("monthly_pace", pace).withColumn("months_to_target",
                                                              needed.cast("long"))
     projected = F.date_format(F.add_months(end, F.col("months_to_target").cast("int")), "yyyy-MM")

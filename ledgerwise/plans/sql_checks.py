@@ -970,6 +970,54 @@ LEFT JOIN expense_lines el ON b.account_id = el.account_id
 LEFT JOIN goal_lines gl ON b.account_id = gl.account_id"""
 
 
+# ---- added queries ---------------------------------------------------------------------------
+
+BUDGET_OVERRUNS_SQL = _more(_EXP) + f"""
+spend AS (
+  SELECT account_id, strftime(entry_date, '%Y-%m') AS month, category_key,
+         {L('category_key')} AS category, CAST(sum(amount) AS DECIMAL(38,2)) AS total,
+         year(min(entry_date)) * 12 + month(min(entry_date)) AS m
+  FROM exp WHERE entry_date IS NOT NULL
+  GROUP BY account_id, strftime(entry_date, '%Y-%m'), category_key),
+w AS (
+  SELECT *, coalesce(sum(total) OVER (PARTITION BY account_id, category_key ORDER BY m
+                                       RANGE BETWEEN 3 PRECEDING AND 1 PRECEDING), 0) AS before
+  FROM spend),
+f AS (
+  SELECT *, CAST((2 * CAST(before * 100 AS HUGEINT) + 3) // 6 AS DECIMAL(38,0)) * 0.01
+              AS baseline
+  FROM w WHERE before > 0 AND total * 3 > before * 1.5)
+SELECT account_id, month, category_key, category, total, CAST(baseline AS DECIMAL(38,2)) AS baseline,
+       total::DOUBLE / CAST(baseline AS DECIMAL(38,2))::DOUBLE * 100.0 AS pct_of_baseline
+FROM f"""
+
+SAVINGS_PACE_SQL = _more(_SAV, _BY_GOAL) + """
+recent AS (
+  SELECT account_id, goal_key, sum(deposit) AS r FROM sav
+  WHERE entry_date > DATE '2024-06-30' AND entry_date <= DATE '2024-12-31'
+  GROUP BY account_id, goal_key),
+j AS (
+  SELECT g.*, coalesce(r.r, 0) AS recent_sum
+  FROM by_goal g LEFT JOIN recent r
+    ON g.account_id = r.account_id AND g.goal_key IS NOT DISTINCT FROM r.goal_key),
+p AS (
+  SELECT *, CAST(sign(recent_sum) * ((2 * abs(CAST(recent_sum * 100 AS HUGEINT)) + 6) // 12)
+                 AS DECIMAL(38,0)) * 0.01 AS pace
+  FROM j),
+n AS (
+  SELECT *, CASE WHEN target > 0 AND target - saved <= 0 THEN 0
+                 WHEN target > 0 AND pace > 0
+                   THEN (CAST((target - saved) * 100 AS HUGEINT) + CAST(pace * 100 AS HUGEINT) - 1)
+                        // CAST(pace * 100 AS HUGEINT) END AS months_needed
+  FROM p)
+SELECT account_id, goal_key, goal, saved, target, CAST(pace AS DECIMAL(38,2)) AS monthly_pace,
+       CAST(months_needed AS BIGINT) AS months_to_target,
+       CASE WHEN months_needed IS NOT NULL
+            THEN strftime(DATE '2024-12-31' + to_months(CAST(months_needed AS INTEGER)), '%Y-%m')
+       END AS projected_month
+FROM n"""
+
+
 # Python's white-space class, for RE2 patterns.
 _PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
