@@ -29,8 +29,8 @@ def _norm(v):
             return "nan"
         return round(v, 6) if abs(v) < 1e12 else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
-        return str(v.quantize(decimal.Decimal("0.01"))) if v == v.to_integral_value() or True \
-            else str(v)
+        # Money columns carry two decimals on both sides; compare them at cents.
+        return str(v.quantize(decimal.Decimal("0.01")))
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     if isinstance(v, datetime.datetime):
