@@ -61,7 +61,7 @@ class ByteBpe:
             self.automaton.add_word(token.decode("latin-1"), token)
         self.automaton.make_automaton()
         self.halves = Remembered(self._halves)
-        self.compatible = Remembered(self._compatible, 1_000_000)
+        self.compatible = Remembered(self._compatible)
         self.packed_pieces = Remembered(lambda piece: b"".join(map(self.packed.__getitem__, self.piece(piece.encode()))))
         self.after_space = Remembered(after_space(self._stretch))
 

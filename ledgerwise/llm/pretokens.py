@@ -17,7 +17,7 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 class Remembered(dict):
     """Results of ``make`` by stretch of text, forgotten all at once when full."""
 
-    def __init__(self, make: Callable, most: int = 800_000):
+    def __init__(self, make: Callable, most: int = 250_000):
         super().__init__()
         self.make, self.most = make, most
 
