@@ -62,8 +62,9 @@ class ByteBpe:
         self.automaton.make_automaton()
         self.halves = Remembered(self._halves)
         self.compatible = Remembered(self._compatible)
-        self.packed_pieces = Remembered(lambda piece: b"".join(map(self.packed.__getitem__, self.piece(piece.encode()))))
-        self.after_space = Remembered(after_space(self._stretch))
+        self.packed_pieces = Remembered(
+            lambda piece: b"".join(map(self.packed.__getitem__, self.piece(piece.encode()))), 150_000)
+        self.after_space = Remembered(after_space(self._stretch), 800_000)
 
     def _halves(self, token: bytes) -> list[bytes]:
         """The two tokens whose merge makes this one; a single byte has none."""
