@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledgerwise.functions.amounts import lenient_amount, strict_amount
 from ledgerwise.functions.text import grouped_number, money_text, strip_markdown
-from ledgerwise.operators.ingest import attach_labels, label_map
+from ledgerwise.operators.ingest import attach_labels
 from ledgerwise.operators.requests import SALARY_KEY
 
 
@@ -21,9 +21,8 @@ def canonicalize_labels(df: DataFrame, col: str, key_col: str | None = None,
     distinct value and joined back)."""
     key_col = key_col or f"{col}_key"
     label_col = label_col or f"{col}_label"
-    labels = label_map(df, col)
     rows = df.withColumn("raw_label", F.col(col))
-    return attach_labels(rows, labels, key_col, label_col).drop("raw_label")
+    return attach_labels(rows, key_col, label_col).drop("raw_label")
 
 
 def coerce_amounts(df: DataFrame, cols: list[str]) -> DataFrame:

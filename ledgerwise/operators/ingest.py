@@ -25,7 +25,6 @@ from pyspark.sql import functions as F
 from ledgerwise.functions.amounts import lenient_amount, optional_amount
 from ledgerwise.functions.dates import strict_date
 from ledgerwise.functions.labels import label_parts
-from ledgerwise.operators.joins import broadcast_if_small
 from ledgerwise.sources.storage import write_new
 
 
@@ -102,48 +101,29 @@ def typed_savings(raw: DataFrame, columns: list[str] | None = None) -> DataFrame
     return deduped.select(*[exprs.get(c, F.col(c)) for c in out])
 
 
-def label_map(raw: DataFrame, raw_col: str) -> DataFrame:
-    """Distinct raw labels of ``raw_col`` with their key and display label.
-
-    Only this small table goes through the Python label rule.  It is
-    broadcast when its measured size is under the bound (one column of the
-    raw table is scanned for that), so the ledger rows join it without a
-    shuffle; a larger map is joined by shuffle.
-    """
-    labels = raw.select(F.col(raw_col).alias("_raw")).filter(F.col("_raw").isNotNull()) \
-        .distinct()
-    labels = labels.withColumn("_p", label_parts("_raw")).select(
-        "_raw", F.col("_p.key").alias("_key"), F.col("_p.label").alias("_label"))
-    return broadcast_if_small(labels)
-
-
-def attach_labels(rows: DataFrame, labels: DataFrame, key_col: str, label_col: str) -> DataFrame:
-    """Join ``rows.raw_label`` to a :func:`label_map`; NULL labels get NULL key and label."""
-    joined = rows.join(labels, rows["raw_label"] == labels["_raw"], "left")
-    return joined.withColumnRenamed("_key", key_col).withColumnRenamed("_label", label_col) \
-        .drop("_raw")
+def attach_labels(rows: DataFrame, key_col: str, label_col: str) -> DataFrame:
+    """Add key and display label of ``raw_label``; a NULL label gets NULL for both."""
+    parts = rows.withColumn("_parts", label_parts("raw_label"))
+    return parts.withColumn(key_col, F.col("_parts.key")).withColumn(label_col, F.col("_parts.label")).drop("_parts")
 
 
 def clean_expenses(raw: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """The clean expense ledger (plus the raw columns named in ``keep``)."""
-    labels = label_map(raw, "category")
-    return (attach_labels(typed_expenses(raw, keep=keep), labels, "category_key", "category")
+    return (attach_labels(typed_expenses(raw, keep=keep), "category_key", "category")
             .select("entry_id", "account_id", "seq", "entry_date", "category_key",
                     "category", "amount", "description", *keep))
 
 
 def clean_income(raw: DataFrame) -> DataFrame:
     """The clean income ledger."""
-    labels = label_map(raw, "source")
-    return (attach_labels(typed_income(raw), labels, "source_key", "source")
+    return (attach_labels(typed_income(raw), "source_key", "source")
             .select("entry_id", "account_id", "seq", "entry_date", "source_key", "source",
                     "amount", "description"))
 
 
 def clean_savings(raw: DataFrame) -> DataFrame:
     """The clean savings ledger; goals are identified by (account_id, goal_key)."""
-    labels = label_map(raw, "goal")
-    return (attach_labels(typed_savings(raw), labels, "goal_key", "goal")
+    return (attach_labels(typed_savings(raw), "goal_key", "goal")
             .select("entry_id", "account_id", "seq", "goal_id", "entry_date", "goal_key",
                     "goal", "description", "deposit", "target", "saved_to_date"))
 

@@ -187,16 +187,19 @@ def savings_pace(savings: DataFrame, goals: DataFrame, as_of: str, months: int =
     joined = base.join(recent, ["account_id", "_g"], "left")
     pace = (F.coalesce(F.col("_recent"), F.lit(0)) / F.lit(months)).cast(DEC)
     remaining = F.col("target") - F.col("saved")
-    # Whole months needed, exactly: ceil(r / p) on integer cents.
-    r_cents = (remaining * 100).cast("decimal(38,0)")
-    p_cents = (F.col("monthly_pace") * 100).cast("decimal(38,0)")
-    top = (r_cents + p_cents - 1).cast("decimal(38,0)")
-    ceil_months = ((top - top % p_cents) / p_cents).cast("long")
+    # Whole months needed, exactly, from the unrounded pace: ceil(remaining * months / deposits) in cents.
+    wanted = (remaining * 100 * months).cast("decimal(38,0)")
+    recent_cents = (F.col("_recent") * 100).cast("decimal(38,0)")
+    joined = joined.withColumn("_cents", F.nullif(recent_cents, F.lit(0))) \
+        .withColumn("_top", (wanted + F.col("_cents") - 1).cast("decimal(38,0)"))
+    ceil_months = F.expr("try_cast((_top - _top % _cents) / _cents as long)")
     needed = (F.when((F.col("target") > 0) & (remaining <= 0), F.lit(0))
-              .when((F.col("target") > 0) & (F.col("monthly_pace") > 0), ceil_months))
+              .when((F.col("target") > 0) & (F.col("_recent") > 0), ceil_months))
     out = joined.withColumn("monthly_pace", pace).withColumn("months_to_target",
                                                              needed.cast("long"))
-    projected = F.date_format(F.add_months(end, F.col("months_to_target").cast("int")), "yyyy-MM")
+    # A date ends with the year 9999; a goal beyond it has a month count but no month.
+    within_dates = F.when(F.col("months_to_target") < 90_000, F.col("months_to_target")).cast("int")
+    projected = F.date_format(F.add_months(end, within_dates), "yyyy-MM")
     return out.select("account_id", "goal_key", "goal", "saved", "target", "monthly_pace",
                       "months_to_target",
                       F.when(F.col("months_to_target").isNotNull(), projected)

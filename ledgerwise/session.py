@@ -9,13 +9,16 @@ from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC for timestamp rendering, AQE for runtime
 # re-planning (broadcast of small measured sides, partition coalescing and
-# skew-join splitting), and Arrow for the few pandas UDFs.
+# skew-join splitting), Arrow for the few pandas UDFs, and RocksDB for stream
+# state, which grows with the ledgers and must not lie on the heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

@@ -30,7 +30,6 @@ from ledgerwise.operators.market import change_pct
 from ledgerwise.schemas import EXPENSE_ENTRIES, INCOME_ENTRIES, PRICE_BARS, SAVINGS_ENTRIES
 from ledgerwise.sources.storage import write_once
 
-DEDUP_DELAY = "1 day"
 RAW_SCHEMAS = {"expense": EXPENSE_ENTRIES, "income": INCOME_ENTRIES, "savings": SAVINGS_ENTRIES}
 _LABEL = {"expense": "category", "income": "source", "savings": "goal"}
 _AMOUNT = {"expense": "amount", "income": "amount", "savings": "deposit"}
@@ -46,9 +45,12 @@ def read_landing(spark: SparkSession, path: str, schema, max_files: int | None =
 
 def clean_entry_stream(raw: DataFrame, ledger: str) -> DataFrame:
     """Streamed raw rows of one ledger as (ledger, entry_id, account_id, seq,
-    entry_date, label_key, label, amount), copies dropped."""
-    unique = raw.withWatermark("ingested_at", DEDUP_DELAY) \
-        .dropDuplicatesWithinWatermark(["entry_id"])
+    entry_date, label_key, label, amount), copies dropped.
+
+    An entry may arrive at any time after others, so the ids seen are kept for
+    good: the state grows with the number of entries.
+    """
+    unique = raw.dropDuplicates(["entry_id"])
     staged = unique.select(
         F.lit(ledger).alias("ledger"), "entry_id", "account_id", "seq",
         strict_date("entry_date").alias("entry_date"),

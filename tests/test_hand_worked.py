@@ -175,8 +175,8 @@ def test_savings_pace_against_brute_force(spark, odd):
         assert row.monthly_pace == pace
         if g.target is not None and g.target > 0 and g.target - g.saved <= 0:
             expected = 0
-        elif g.target is not None and g.target > 0 and pace > 0:
-            expected = math.ceil((g.target - g.saved) / pace)
+        elif g.target is not None and g.target > 0 and recent.get(key, 0) > 0:
+            expected = math.ceil((g.target - g.saved) * 6 / recent[key])
         else:
             expected = None
         assert row.months_to_target == expected, key
