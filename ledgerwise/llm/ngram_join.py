@@ -13,9 +13,12 @@ until few enough are empty that another one must agree, and it keeps all draws
 made before, so the text of a pair that needed fewer still meets the other.
 
 Groups are not multiplied out.  In each group of texts with an equal cell the
-one that shares most cells with others is compared with the rest; other members
-are compared only where they are not yet connected.  The result is the
-connected components.  Texts with equal sets count as one throughout.
+one that shares most cells with others is compared with the rest, which mostly
+connects the group.  The members of groups that stay in several parts are dealt
+into blocks of bounded size, and each two blocks that meet in a group are
+compared at once, which gives one link per connected text and not one per pair.
+The result is the connected components.  Texts with equal sets count as one
+throughout.
 
 Odd input: a text of fewer than ``n`` words is one n-gram; a text without words
 (or NULL) has none and is its own component; a NULL id never names a component
@@ -36,7 +39,9 @@ from ledgerwise.session import fresh_work_dir
 from .words import FACTOR, WHITE_SPACE, blocks, mixed, words_of
 
 GROWTH = 1.4  # from one band of sizes to the next
-TURN = 16  # members of a group that are compared with the rest in one turn
+BLOCK_GRAMS = 1 << 16  # n-grams of the texts of a block
+LEAST_GRAMS = 128  # what a shorter text counts as, which bounds the texts of a block
+COLUMNS = 1 << 12  # n-grams counted at once
 
 
 class Band:
@@ -170,8 +175,8 @@ def shared_cells(df: DataFrame, text: str, n: int, percent: int) -> DataFrame:
     return common
 
 
-def ranked_members(cells: DataFrame) -> DataFrame:
-    """Members of each group, those that share most cells with others first.
+def weighted_members(cells: DataFrame) -> DataFrame:
+    """Members of each group with ``weight``, which is higher for those that share more cells with others.
 
     A set with fewer shared cells than every pair has cannot have a partner.
     """
@@ -179,8 +184,7 @@ def ranked_members(cells: DataFrame) -> DataFrame:
     weight = (cells.join(size, "key").groupBy("set")
               .agg(F.sum("members").alias("weight"), F.count("*").alias("cells"), F.max("least").alias("least"))
               .where("cells >= least").select("set", "weight"))
-    order = Window.partitionBy("key").orderBy(F.desc("weight"), "set")
-    return cells.select("key", "set").join(weight, "set").select("key", "set", F.row_number().over(order).alias("rank"))
+    return cells.select("key", "set").join(weight, "set")
 
 
 def verified(pairs: DataFrame, texts: DataFrame, n: int, percent: int) -> DataFrame:
@@ -230,13 +234,86 @@ def components(links: DataFrame, folder: str) -> DataFrame:
         before, turn = state, turn + 1
 
 
-def unsettled(members: DataFrame, found: DataFrame, last: int) -> DataFrame:
+def unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
     """Members of groups that hold several components and pairs not compared yet."""
     component = F.coalesce("component", "set")
     mixed_groups = (members.join(found, "set", "left").groupBy("key")
-                    .agg(F.min(component).alias("low"), F.max(component).alias("high"), F.max("rank").alias("size"))
-                    .where((F.col("low") < F.col("high")) & (F.col("size") > last + 1)).select("key"))
-    return members.join(mixed_groups, "key", "left_semi")
+                    .agg(F.min(component).alias("low"), F.max(component).alias("high"), F.count("*").alias("size"))
+                    .where("low < high and size > 2").select("key"))
+    return members.join(mixed_groups, "key", "left_semi").select("key", "set")
+
+
+def dealt(members: DataFrame, texts: DataFrame, found: DataFrame) -> DataFrame:
+    """``block`` of each set, and ``whole``: the component that all sets of the block belong to, if it is a large one.
+
+    Sets whose largest group is the same lie in the same blocks, so that few
+    blocks meet in a group.
+    """
+    sized = members.join(texts.select("set", F.greatest("size", F.lit(LEAST_GRAMS)).alias("size")), "set")
+    groups = sized.groupBy("key").agg(F.sum("size").alias("total"))
+    home = (sized.join(groups, "key").groupBy("set")
+            .agg(F.max(F.struct("total", "key")).alias("home"), F.first("size").alias("size")).join(found, "set", "left"))
+    large = (home.where("component is not null").groupBy("component").agg(F.sum("size").alias("total"))
+             .where(F.col("total") > BLOCK_GRAMS).select("component", F.col("component").alias("whole")))
+    part = F.pmod(F.xxhash64("set"), F.ceil(F.col("home.total") / BLOCK_GRAMS))
+    return home.join(large, "component", "left").select(
+        "set", "whole", F.xxhash64("home.key", F.coalesce("whole", F.lit(0)), part).alias("block"))
+
+
+def common_grams(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
+    """How many n-grams each left set has in common with each right one."""
+    both = np.intersect1d(np.concatenate(left), np.concatenate(right))
+    counts = np.zeros((len(left), len(right)), np.float32)
+    for first in range(0, len(both), COLUMNS):
+        grams = both[first:first + COLUMNS]
+        held = []
+        for sets in (left, right):
+            owner = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
+            every = np.concatenate(sets)
+            place = np.minimum(np.searchsorted(grams, every), len(grams) - 1)
+            equal = grams[place] == every
+            table = np.zeros((len(sets), len(grams)), np.float32)
+            table[owner[equal], place[equal]] = 1
+            held.append(table)
+        counts += held[0] @ held[1].T
+    return counts
+
+
+def linked_in_blocks(pairs: DataFrame, contents: DataFrame, n: int, percent: int) -> DataFrame:
+    """Links (a, b) that connect what is similar between the ``pairs`` (left, right) of blocks.
+
+    ``contents`` has the sets of each block with their texts.
+    """
+
+    def compare(found: pa.Table) -> pa.Table:
+        grams = [g for block in blocks(found["text"].combine_chunks()) for g in ngram_sets(block, n)]
+        name, block = found["set"].to_numpy(), found["block"].to_numpy()
+        sides = [np.flatnonzero(block == found[side][0].as_py()) for side in ("left", "right")]
+        common = common_grams(*([grams[i] for i in side] for side in sides))
+        sizes = [np.array([len(grams[i]) for i in side]) for side in sides]
+        similar = 100 * common.astype(np.int64) >= percent * (sizes[0][:, None] + sizes[1] - common.astype(np.int64))
+        least = [name[side] for side in sides]  # the smallest set known to be connected with each one
+        while True:
+            highest = np.iinfo(np.int64).max
+            right = np.minimum(least[1], np.where(similar, least[0][:, None], highest).min(axis=0))
+            left = np.minimum(least[0], np.where(similar, right, highest).min(axis=1))
+            if np.array_equal(left, least[0]) and np.array_equal(right, least[1]):
+                break
+            least = [left, right]
+        a, b = np.concatenate(least), np.concatenate([name[side] for side in sides])
+        return pa.table({"a": a[a != b], "b": b[a != b]})
+
+    sides = pairs.select("left", "right", F.explode(F.array_distinct(F.array("left", "right"))).alias("block"))
+    return sides.join(contents, "block").groupBy("left", "right").applyInArrow(compare, "a long, b long")
+
+
+def met_blocks(members: DataFrame, blocks_of: DataFrame) -> DataFrame:
+    """Pairs (left, right) of blocks that meet in a group and are not connected as a whole."""
+    met = members.join(blocks_of, "set").groupBy("key", "block", "whole").agg(F.count("*").alias("sets"))
+    other = met.select("key", F.col("block").alias("right"), F.col("whole").alias("whole_right"))
+    return (met.withColumnRenamed("block", "left").join(other, "key")
+            .where("(left < right or left = right and sets > 1) and not coalesce(whole = whole_right, false)")
+            .select("left", "right").distinct())
 
 
 def similar_groups(df: DataFrame, id_column: str = "doc_id", text: str = "text", n: int = 5,
@@ -249,29 +326,21 @@ def similar_groups(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     folder = fresh_work_dir(df.sparkSession, "ngram-join")
     rows = saved(described(df.select(F.col(id_column).alias("id"), F.col(text).alias("text")), "text", n)
                  .select("id", "grams.*"), folder, "rows")
-    members = saved(ranked_members(saved(shared_cells(df, text, n, percent), folder, "cells")), folder, "members")
+    members = saved(weighted_members(saved(shared_cells(df, text, n, percent), folder, "cells")), folder, "members")
     needed = members.select("set").distinct()
     texts = saved(described(df.select(F.col(text).alias("text")), "text", n)
-                  .select(F.col("grams.set").alias("set"), "text").join(needed, "set", "left_semi")
-                  .groupBy("set").agg(F.first("text").alias("text")), folder, "texts")
-
-    links, found, turn = None, None, 0
-    while turn == 0 or not members.isEmpty():
-        last = 1 + TURN * turn
-        leading = members.where(F.col("rank").between(last - TURN + 1, last)).select(
-            "key", F.col("set").alias("a"), F.col("rank").alias("of"))
-        pairs = members.join(leading, "key").where("rank > of")
-        if found is not None:
-            of_a = found.select(F.col("set").alias("a"), F.col("component").alias("component_a"))
-            pairs = (pairs.join(found, "set", "left").join(of_a, "a", "left")
-                     .where("coalesce(component, set) <> coalesce(component_a, a)"))
-        pairs = pairs.select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")).distinct()
-        new = saved(verified(pairs, texts, n, percent), folder, f"links-{turn}")
-        links = new if links is None else links.unionByName(new)
-        if turn == 0 or not new.isEmpty():
-            found = components(links, f"{folder}/components-{turn}")
-        members = saved(unsettled(members, found, last), folder, f"members-{turn}")
-        turn += 1
+                  .select("grams.*", "text").join(needed, "set", "left_semi")
+                  .groupBy("set").agg(F.first("size").alias("size"), F.first("text").alias("text")), folder, "texts")
+
+    leading = members.groupBy("key").agg(F.max(F.struct("weight", "set"))["set"].alias("a"))
+    pairs = members.join(leading, "key").where("set <> a").select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b"))
+    links = saved(verified(pairs.distinct(), texts.select("set", "text"), n, percent), folder, "links")
+    found = components(links, f"{folder}/first-components")
+    members = saved(unsettled(members, found), folder, "unsettled")
+    blocks_of = saved(dealt(members, texts, found), folder, "blocks")
+    contents = blocks_of.select("block", "set").join(texts.select("set", "text"), "set")
+    more = saved(linked_in_blocks(met_blocks(members, blocks_of), contents, n, percent), folder, "more-links")
+    found = components(links.unionByName(more), f"{folder}/components")
 
     grouped = rows.join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
     names = grouped.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
