@@ -243,21 +243,21 @@ def unsettled(members: DataFrame, found: DataFrame) -> DataFrame:
     return members.join(mixed_groups, "key", "left_semi").select("key", "set")
 
 
-def dealt(members: DataFrame, texts: DataFrame, found: DataFrame) -> DataFrame:
+def dealt(members: DataFrame, leading: DataFrame, texts: DataFrame, found: DataFrame) -> DataFrame:
     """``block`` of each set, and ``whole``: the component that all sets of the block belong to, if it is a large one.
 
-    Sets whose largest group is the same lie in the same blocks, so that few
-    blocks meet in a group.
+    Sets that share a cell with the same leading set lie in the same blocks, so
+    that few blocks meet in a group.
     """
-    sized = members.join(texts.select("set", F.greatest("size", F.lit(LEAST_GRAMS)).alias("size")), "set")
-    groups = sized.groupBy("key").agg(F.sum("size").alias("total"))
-    home = (sized.join(groups, "key").groupBy("set")
-            .agg(F.max(F.struct("total", "key")).alias("home"), F.first("size").alias("size")).join(found, "set", "left"))
-    large = (home.where("component is not null").groupBy("component").agg(F.sum("size").alias("total"))
+    home = members.join(leading, "key").groupBy("set").agg(F.max(F.struct("weight", "a"))["a"].alias("home"))
+    sized = (home.join(texts.select("set", F.greatest("size", F.lit(LEAST_GRAMS)).alias("size")), "set")
+             .join(found, "set", "left"))
+    large = (sized.where("component is not null").groupBy("component").agg(F.sum("size").alias("total"))
              .where(F.col("total") > BLOCK_GRAMS).select("component", F.col("component").alias("whole")))
-    part = F.pmod(F.xxhash64("set"), F.ceil(F.col("home.total") / BLOCK_GRAMS))
-    return home.join(large, "component", "left").select(
-        "set", "whole", F.xxhash64("home.key", F.coalesce("whole", F.lit(0)), part).alias("block"))
+    sized = sized.join(large, "component", "left").withColumn("place", F.xxhash64("home", F.coalesce("whole", F.lit(0))))
+    totals = sized.groupBy("place").agg(F.sum("size").alias("total"))
+    part = F.pmod(F.xxhash64("set"), F.ceil(F.col("total") / BLOCK_GRAMS))
+    return sized.join(totals, "place").select("set", "whole", F.xxhash64("place", part).alias("block"))
 
 
 def common_grams(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -325,24 +325,26 @@ def similar_groups(df: DataFrame, id_column: str = "doc_id", text: str = "text",
     """
     folder = fresh_work_dir(df.sparkSession, "ngram-join")
     rows = saved(described(df.select(F.col(id_column).alias("id"), F.col(text).alias("text")), "text", n)
-                 .select("id", "grams.*"), folder, "rows")
-    members = saved(weighted_members(saved(shared_cells(df, text, n, percent), folder, "cells")), folder, "members")
+                 .select("id", "text", "grams.*"), folder, "rows")
+    members = saved(weighted_members(saved(shared_cells(rows, "text", n, percent), folder, "cells")), folder, "members")
     needed = members.select("set").distinct()
-    texts = saved(described(df.select(F.col(text).alias("text")), "text", n)
-                  .select("grams.*", "text").join(needed, "set", "left_semi")
-                  .groupBy("set").agg(F.first("size").alias("size"), F.first("text").alias("text")), folder, "texts")
-
-    leading = members.groupBy("key").agg(F.max(F.struct("weight", "set"))["set"].alias("a"))
-    pairs = members.join(leading, "key").where("set <> a").select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b"))
+    texts = saved(rows.join(needed, "set", "left_semi").groupBy("set")
+                  .agg(F.first("size").alias("size"), F.first("text").alias("text")), folder, "texts")
+
+    top = F.max(F.struct("weight", "set"))
+    leading = saved(members.groupBy("key").agg(top.alias("top")).select("key", "top.weight", F.col("top.set").alias("a")),
+                    folder, "leading")
+    pairs = (members.join(leading.select("key", "a"), "key").where("set <> a")
+             .select(F.least("a", "set").alias("a"), F.greatest("a", "set").alias("b")))
     links = saved(verified(pairs.distinct(), texts.select("set", "text"), n, percent), folder, "links")
     found = components(links, f"{folder}/first-components")
     members = saved(unsettled(members, found), folder, "unsettled")
-    blocks_of = saved(dealt(members, texts, found), folder, "blocks")
+    blocks_of = saved(dealt(members, leading, texts, found), folder, "blocks")
     contents = blocks_of.select("block", "set").join(texts.select("set", "text"), "set")
     more = saved(linked_in_blocks(met_blocks(members, blocks_of), contents, n, percent), folder, "more-links")
     found = components(links.unionByName(more), f"{folder}/components")
 
-    grouped = rows.join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
+    grouped = rows.drop("text").join(found, "set", "left").withColumn("component", F.coalesce("component", "set"))
     names = grouped.where("size > 0").groupBy("component").agg(F.min("id").alias("component_id"))
     named = grouped.join(names, "component", "left")
     return named.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"),
