@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerwise.functions.labels import label_key
+from ledgerwise.sources.storage import write_new
 
 NUM_FEATURES = 1 << 14
 
@@ -51,9 +52,9 @@ def build_pipeline() -> Pipeline:
     return Pipeline(stages=[tokens, bigrams, tf_words, tf_bigrams, assemble, idf, labels, nb])
 
 
-def train_categorizer(expenses: DataFrame) -> PipelineModel:
-    """Fit the pipeline on the clean expense ledger."""
-    return build_pipeline().fit(training_rows(expenses))
+def train_categorizer(rows: DataFrame) -> PipelineModel:
+    """Fit the pipeline on training rows, which each of its stages reads again."""
+    return build_pipeline().fit(rows)
 
 
 def predict_categories(model: PipelineModel, phrases: DataFrame) -> DataFrame:
@@ -79,3 +80,13 @@ def save_model(model: PipelineModel, path: str) -> None:
 
 def load_model(path: str) -> PipelineModel:
     return PipelineModel.load(path)
+
+
+def categorizer_job(expenses: DataFrame, phrases: DataFrame, out_folder: str) -> DataFrame:
+    """Write training rows, model and predictions below ``out_folder``; return the stored predictions."""
+    spark = expenses.sparkSession
+    write_new(training_rows(expenses), f"{out_folder}/training_rows")
+    model = train_categorizer(spark.read.parquet(f"{out_folder}/training_rows"))
+    save_model(model, f"{out_folder}/model")
+    write_new(predict_categories(model, phrases), f"{out_folder}/predictions")
+    return spark.read.parquet(f"{out_folder}/predictions")

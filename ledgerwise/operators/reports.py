@@ -131,6 +131,13 @@ def _lines(df: DataFrame, order_col: str, text, name: str) -> DataFrame:
         F.array_join(F.transform(items, lambda x: x["t"]), "").alias(name))
 
 
+def ledger_counts(expenses: DataFrame, income: DataFrame) -> DataFrame:
+    """Expense and income rows per account."""
+    exp = expenses.groupBy("account_id").agg(F.count(F.lit(1)).alias("expense_rows"))
+    inc = income.groupBy("account_id").agg(F.count(F.lit(1)).alias("income_rows"))
+    return exp.join(inc, "account_id", "full").na.fill(0, ["expense_rows", "income_rows"])
+
+
 def financial_context(balance: DataFrame, top5: DataFrame, recent: DataFrame,
                       risk: DataFrame, ledger_counts: DataFrame) -> DataFrame:
     """One plain-text financial profile per account with income or expense rows.

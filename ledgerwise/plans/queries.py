@@ -225,20 +225,13 @@ def display_amounts(spark, root):
     return reports.display_amounts(goal_progress(spark, root))
 
 
-def _ledger_counts(spark, root):
-    exp = _expenses(spark, root, ["account_id"]).groupBy("account_id") \
-        .agg(F.count(F.lit(1)).alias("expense_rows"))
-    inc = _income(spark, root, ["account_id"]).groupBy("account_id") \
-        .agg(F.count(F.lit(1)).alias("income_rows"))
-    return exp.join(inc, "account_id", "full").na.fill(0, ["expense_rows", "income_rows"])
-
-
 def financial_context(spark, root):
     """A plain-text financial profile per account."""
     return reports.financial_context(account_balance(spark, root),
                                      top_expense_categories(spark, root),
                                      recent_income(spark, root), commitment_risk(spark, root),
-                                     _ledger_counts(spark, root))
+                                     reports.ledger_counts(_expenses(spark, root, ["account_id"]),
+                                                           _income(spark, root, ["account_id"])))
 
 
 def report_brief(spark, root):
@@ -349,10 +342,9 @@ def extract_entries_from_phrases(spark, root):
 
 
 def learned_entry_categorizer(spark, root):
-    """Train on the expense ledger, save the model, predict expense phrases."""
-    model = categorizer.train_categorizer(ingest_expense_ledger(spark, root))
-    categorizer.save_model(model, fresh_work_dir(spark, "categorizer-model"))
-    return categorizer.predict_categories(model, raw.entry_phrases(spark, root))
+    """Categories of expense phrases, learned from the expense ledger."""
+    return categorizer.categorizer_job(ingest_expense_ledger(spark, root), raw.entry_phrases(spark, root),
+                                       fresh_work_dir(spark, "categorizer"))
 
 
 # ---- quality and audits ---------------------------------------------------------------------
@@ -423,7 +415,8 @@ def export_state_documents(spark, root):
 def reconcile_state_documents(spark, root):
     """Latest documents compared with the clean ledgers."""
     from ledgerwise.operators.reconcile import reconcile_documents
-    return reconcile_documents(import_state_documents(spark, root),
+    accounts = state_documents.documented_accounts(raw.state_documents(spark, root))
+    return reconcile_documents(accounts, import_state_documents(spark, root),
                                ingest_expense_ledger(spark, root),
                                ingest_income_ledger(spark, root),
                                ingest_savings_ledger(spark, root))

@@ -83,24 +83,38 @@ def account_refresh_job(spark: SparkSession, root: str, out_root: str, report_da
     bars = write("price_bars", market.load_price_bars(raw.price_bars(spark, root)))
 
     documents = raw.state_documents(spark, root)
-    write("document_rows", state_documents.import_state_documents(documents))
+    document_rows = write("document_rows", state_documents.import_state_documents(documents))
+    for ledger, name in (("expense", "expenses"), ("income", "income"), ("savings", "savings")):
+        write(f"document_{name}", document_rows.filter(F.col("ledger") == ledger).drop("ledger"))
     write("document_quarantine", state_documents.quarantined_documents(documents))
     write("document_watchlists", state_documents.document_watchlists(documents))
     exported = state_documents.export_state_documents(exp, inc, sav, watch)
     state_documents.write_state_documents(exported, f"{out_root}/state_documents")
 
-    by_cat = rollups.expenses_by_category(exp)
-    by_src = rollups.income_by_source(inc)
-    by_goal = rollups.savings_by_goal(sav)
-    balance = rollups.account_balance(exp, inc, sav)
-    progress = rollups.goal_progress(by_goal)
-    cashflow = rollups.monthly_cashflow(exp, inc)
+    # Written first, since most of the other tables start from them.
+    by_cat = write("expenses_by_category", rollups.expenses_by_category(exp))
+    by_src = write("income_by_source", rollups.income_by_source(inc))
+    by_goal = write("savings_by_goal", rollups.savings_by_goal(sav))
+    balance = write("account_balance", rollups.account_balance(exp, inc, sav))
+    progress = write("goal_progress", rollups.goal_progress(by_goal))
+    cashflow = write("monthly_cashflow", rollups.monthly_cashflow(exp, inc))
+    risk = write("commitment_risk", rollups.commitment_risk(exp, inc))
+    concentration = write("income_concentration", rollups.income_concentration(by_src))
+    savings = write("savings_overview", rollups.savings_overview(progress))
+    top = write("top_expense_categories", rankings.top_expense_categories(by_cat))
+    recent = write("recent_income", rankings.recent_income(inc, n=3))
+    breakdown = write("ranked_breakdown", rankings.ranked_breakdown(by_cat, by_src))
+    attention = write("expense_attention_points", rankings.expense_attention_points(by_cat, balance, k=3))
+    nearest = write("nearest_goal", rankings.nearest_goal(progress))
+    quotes = write("latest_quotes", market.latest_quotes(watch, bars, quote_date))
+    instruments = raw.instruments(spark, root)
+    last_year = int(report_date[:4]) - 1  # the calendar year before the report
     tables = {
-        "expenses_by_category": by_cat, "income_by_source": by_src, "savings_by_goal": by_goal,
-        "account_balance": balance, "goal_progress": progress, "monthly_cashflow": cashflow,
-        "commitment_risk": rollups.commitment_risk(exp, inc),
-        "savings_overview": rollups.savings_overview(progress),
-        "top_expense_categories": rankings.top_expense_categories(by_cat),
+        "account_balance_in_period": rollups.account_balance_in_period(
+            exp, inc, sav, f"{last_year}-01-01", f"{last_year}-12-31"),
+        "account_month_statement": rollups.account_month_statement(exp, inc, sav),
+        "monthly_category_spend": rollups.monthly_category_spend(exp),
+        "fleet_category_monthly": rollups.fleet_category_monthly(exp),
         "expense_distribution": rankings.expense_distribution(by_cat),
         "last_n_months": rankings.last_n_months(cashflow),
         "goal_running_total": rankings.goal_running_total(sav),
@@ -111,7 +125,14 @@ def account_refresh_job(spark: SparkSession, root: str, out_root: str, report_da
         "goal_summary": reports.goal_summary(progress),
         "totals_summary": reports.totals_summary(balance),
         "display_amounts": reports.display_amounts(progress),
-        "latest_quotes": market.latest_quotes(watch, bars, quote_date),
+        "financial_context": reports.financial_context(balance, top, recent, risk,
+                                                       reports.ledger_counts(exp, inc)),
+        "report_brief": reports.report_brief(balance, concentration, savings, attention, nearest,
+                                             breakdown, progress),
+        "quote_trend": market.quote_trend(quotes),
+        "price_moves": market.price_moves(bars),
+        "price_history": market.price_history(watch, bars, instruments, quote_date, months=6),
+        "watchlist_popularity": market.watchlist_popularity(watch, instruments, bars),
         "clean_report_texts": raw.report_texts(spark, root).select(
             "report_id", "account_id", strip_markdown("text").alias("clean_text")),
     }

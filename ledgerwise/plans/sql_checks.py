@@ -735,7 +735,7 @@ imp AS (SELECT document_id, account_id, ledger, pos, entry_id, goal_id, entry_da
 IMPORT_STATE_DOCUMENTS_SQL = _with(_IMPORT) + "SELECT * FROM imp"
 
 RECONCILE_STATE_DOCUMENTS_SQL = _more(_EXP, _INC, _SAV, _IMPORT) + """
-accounts AS (SELECT DISTINCT account_id FROM imp),
+accounts AS (SELECT account_id FROM docs),
 d AS (SELECT account_id, ledger, entry_id, count(*) AS dn, sum(amount) AS damt FROM imp
       GROUP BY account_id, ledger, entry_id),
 l AS (SELECT account_id, ledger, entry_id, count(*) AS ln, sum(amount) AS lamt FROM (

@@ -10,8 +10,9 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from ledgerwise.operators import ingest
+from ledgerwise.operators.reconcile import reconcile_documents
 from ledgerwise.plans import incremental, queries
-from ledgerwise.schemas import STATE_DOCUMENTS
+from ledgerwise.schemas import CLEAN_EXPENSES, CLEAN_INCOME, CLEAN_SAVINGS, STATE_DOCUMENTS
 from ledgerwise.sources import raw, state_documents
 from ledgerwise.sources.expense_csv import append_to_ledger, import_expense_csv
 
@@ -189,7 +190,12 @@ def test_account_refresh_writes_every_table(spark, tiny):
     manifest = {r.table: r.rows for r in queries.account_refresh(spark, tiny).collect()}
     for name in ("expenses", "income", "savings", "watchlists", "request_outcomes",
                  "phrase_outcomes", "document_rows", "transaction_detail", "latest_quotes",
-                 "clean_report_texts", "totals_summary"):
+                 "clean_report_texts", "totals_summary", "document_expenses", "document_income",
+                 "document_savings", "account_balance_in_period", "account_month_statement",
+                 "income_concentration", "monthly_category_spend", "fleet_category_monthly",
+                 "recent_income", "ranked_breakdown", "expense_attention_points", "nearest_goal",
+                 "financial_context", "report_brief", "quote_trend", "price_moves",
+                 "price_history", "watchlist_popularity"):
         assert name in manifest, name
     assert manifest["phrase_outcomes"] == spark.read.parquet(
         f"{tiny}/entry_phrases.parquet").count()
@@ -205,3 +211,20 @@ def test_document_amounts_as_numbers_or_text(spark):
     got = [r.amount for r in state_documents.import_state_documents(docs).orderBy("pos").collect()]
     assert got == [Decimal("12345678.91"), Decimal("0.00"), Decimal("0.00"), Decimal("7.26"),
                    Decimal("0.00")]
+
+
+def test_each_part_of_a_document_is_read_on_its_own(spark):
+    t = datetime.datetime(2024, 1, 1)
+    # Made-up documents: one key of another type, a record that is no object, and no records at all.
+    mixed = ('{"gastos_detalhe_bruto": "x", "ganhos_detalhe_bruto": '
+             '[{"id_unico": "i", "fonte": "Salary", "valor": 10}, 7]}')
+    docs = spark.createDataFrame([(1, 5, t, mixed), (2, 6, t, "{}"), (3, 7, t, "{broken")], STATE_DOCUMENTS)
+    rows = state_documents.import_state_documents(docs)
+    assert [(r.ledger, r.pos, r.entry_id, r.amount) for r in rows.orderBy("pos").collect()] == [
+        ("income", 0, "i", Decimal("10.00")), ("income", 1, None, Decimal("0.00"))]
+    assert [r.document_id for r in state_documents.quarantined_documents(docs).collect()] == [3]
+    empty = [spark.createDataFrame([], schema) for schema in (CLEAN_EXPENSES, CLEAN_INCOME, CLEAN_SAVINGS)]
+    got = reconcile_documents(state_documents.documented_accounts(docs), rows, *empty).collect()
+    assert sorted((r.account_id, r.ledger, r.doc_rows) for r in got) == [
+        (5, "expense", 0), (5, "income", 2), (5, "savings", 0),
+        (6, "expense", 0), (6, "income", 0), (6, "savings", 0)]

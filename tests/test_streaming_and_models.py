@@ -97,7 +97,7 @@ def test_quote_edge_cases(spark):
 
 def test_categorizer_learns_from_descriptions(spark, tiny, scratch):
     ledger = queries.ingest_expense_ledger(spark, tiny)
-    model = categorizer.train_categorizer(ledger)
+    model = categorizer.train_categorizer(categorizer.training_rows(ledger))
     path = os.path.join(scratch, "model")
     categorizer.save_model(model, path)
     phrases = raw.entry_phrases(spark, tiny)
