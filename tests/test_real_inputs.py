@@ -47,6 +47,23 @@ def test_csv_files_with_many_columns_quotes_and_several_per_account(spark, scrat
     assert [r.reason for r in rejected.collect()] == ["line_break_in_quotes"]
 
 
+def test_csv_labels_may_hold_quotes(spark, scratch):
+    import os
+
+    files = {1: 'TV 50",10.00\nCasa,5\n', 2: '"Bar ""Azul""",1\n"TV 50""",2\n"TV" 50,3\n,4\n', 3: 'Luz,1\n"Casa, ""nova\n",3\n',
+             4: 'x" y" z",1\n"' + 'a ""b"" ' * 20_000 + '",2\n'}
+    for account, lines in files.items():
+        os.makedirs(f"{scratch}/account_id={account}")
+        with open(f"{scratch}/account_id={account}/a.csv", "w", encoding="utf-8") as file:
+            file.write("departamento,gasto_total\n" + lines)
+    rows, rejected = import_expense_csv(spark, scratch, "batch", "2024-01-31")
+    got = {(r.account_id, r.line): (r.description, r.amount) for r in rows.collect()}
+    assert got == {
+        (1, 1): ('TV 50"', 10), (1, 2): ("Casa", 5), (2, 1): ('Bar "Azul"', 1), (2, 2): ('TV 50"', 2), (2, 3): ('"TV" 50', 3),
+        (2, 4): (None, 4), (4, 1): ('x" y" z"', 1), (4, 2): ('a "b" ' * 20_000, 2)}
+    assert [(r.path.split("account_id=")[1][0], r.reason) for r in rejected.collect()] == [("3", "line_break_in_quotes")]
+
+
 def test_a_phrase_may_have_any_length(spark):
     phrase = "gastei 12,50 " + "muito " * 100_000 + "com mercado"
     df = spark.createDataFrame([(1, 1, "expense", phrase)], "phrase_id long, account_id long, kind string, phrase string")
