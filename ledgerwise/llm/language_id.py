@@ -8,7 +8,8 @@ are parsed side by side, one character at a time.
 
 A language's text is put together from at most ``DOCUMENTS`` labelled documents
 and ``TEXT`` characters, less where there are so many languages that all
-automata together would pass ``STATES`` characters.
+automata together would pass ``STATES`` characters.  Documents of more than
+``LONG`` characters are taken first, shorter ones where those are too few.
 
 Odd input: ``und`` with score 0 for a NULL text, one without a letter, or when
 no labelled text was given; of languages that tie, the first by name wins.
@@ -26,6 +27,7 @@ from pyspark.sql import functions as F
 from .workers import built, share
 
 DOCUMENTS, TEXT, STATES = 64, 16_000, 400_000
+LONG = 40
 WIDTH = 64  # symbols: 0 anything but letters, 1 letters that no language's text has, the rest common letters
 STRETCH = 512  # characters of a document parsed in one lane
 TOGETHER = 2_000_000  # characters parsed side by side
@@ -101,7 +103,8 @@ def learn(texts: dict[str, list[str]]) -> dict:
         again = start + np.maximum(table[0], 0)  # a phrase that cannot go on: the next one begins with this symbol
         tables.append(np.where(table >= 0, start + table, ~again).astype(np.int32))
         starts.append(start)
-        bits.append(float(np.log2(len(symbols) + 2)))
+        # A phrase names a place in the text or one symbol, so a language of little text is not cheap by itself.
+        bits.append(float(np.log2(len(symbols) + len(letters) + 2)))
     return {"languages": languages, "letters": letters, "starts": starts, "bits": bits,
             "table": np.concatenate(tables) if tables else np.zeros((0, WIDTH), np.int32)}
 
@@ -160,11 +163,12 @@ class Languages:
 
 def learn_from(documents: DataFrame, may_learn: Column) -> dict:
     """Learn from the rows of ``documents`` (doc_id, text, lang) that ``may_learn`` allows."""
-    within = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (documents.where(may_learn & F.col("lang").isNotNull() & (F.length("text") > 40))
+    labelled = documents.where(may_learn & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
+    within = Window.partitionBy("lang").orderBy("short", F.xxhash64("doc_id"), "doc_id")
+    chosen = (labelled.select("doc_id", "lang", (F.length("text") <= LONG).alias("short"))
               .select("doc_id", "lang", F.row_number().over(within).alias("nth"))
               .where(F.col("nth") <= DOCUMENTS).select("doc_id", "lang").distinct())
-    rows = (documents.join(F.broadcast(chosen), ["doc_id", "lang"])
+    rows = (labelled.join(F.broadcast(chosen), ["doc_id", "lang"])
             .select("doc_id", "lang", F.substring("text", 1, TEXT).alias("text")).distinct()
             .orderBy("lang", "doc_id", "text").collect())
     texts: dict[str, list[str]] = {}
