@@ -28,7 +28,7 @@ from .workers import built, share
 
 DOCUMENTS, TEXT, STATES = 64, 16_000, 400_000
 LONG = 40
-WIDTH = 64  # symbols: 0 anything but letters, 1 letters that no language's text has, the rest common letters
+WIDTH = 64  # symbols with a column in the table; steps by rarer letters are held in a sorted list
 STRETCH = 512  # characters of a document parsed in one lane
 TOGETHER = 2_000_000  # characters parsed side by side
 
@@ -63,10 +63,10 @@ def suffix_automaton(symbols: Iterable[int]) -> list[dict[int, int]]:
 
 
 class Alphabet:
-    """Characters to symbols; a run of anything but letters becomes one symbol."""
+    """Characters to symbols: 0 for a run of anything but letters, 1 for letters not in ``letters``, then one for each."""
 
     def __init__(self, letters: str):
-        self.table = np.zeros(0x110000, np.uint8)
+        self.table = np.zeros(0x110000, np.int32)
         alphabetic = [c for c in range(0x110000) if chr(c).isalpha()]
         self.table[alphabetic] = 1
         self.table[[ord(c) for c in letters]] = np.arange(2, 2 + len(letters))
@@ -90,22 +90,28 @@ def learn(texts: dict[str, list[str]]) -> dict:
     for text in joined.values():
         for letter in filter(str.isalpha, text):
             counts[letter] = counts.get(letter, 0) + 1
-    letters = "".join(sorted(sorted(counts), key=lambda c: -counts[c])[:WIDTH - 2])
+    letters = "".join(sorted(sorted(counts), key=lambda c: -counts[c]))
     alphabet = Alphabet(letters)
-    tables, starts, bits = [], [], []
+    tables, starts, ends, bits, rare = [], [], [], [], {}
     for language in languages:
         symbols = alphabet(joined[language])
         steps = suffix_automaton(symbols.tolist())
         start = sum(map(len, tables))
         table = np.full((len(steps), WIDTH), -1, np.int32)
         for state, ways in enumerate(steps):
+            if max(ways, default=0) >= WIDTH:
+                rare |= {(start + state) * (len(letters) + 2) + s: start + to for s, to in ways.items() if s >= WIDTH}
+                ways = {s: to for s, to in ways.items() if s < WIDTH}
             table[state, list(ways)] = list(ways.values())
-        again = start + np.maximum(table[0], 0)  # a phrase that cannot go on: the next one begins with this symbol
+        end = next(state for state, ways in enumerate(steps) if not ways)  # the whole text: nothing goes on from here
+        again = start + np.where(table[0] >= 0, table[0], end)  # the next phrase begins with this symbol, or is only it
         tables.append(np.where(table >= 0, start + table, ~again).astype(np.int32))
         starts.append(start)
+        ends.append(start + end)
         # A phrase names a place in the text or one symbol, so a language of little text is not cheap by itself.
         bits.append(float(np.log2(len(symbols) + len(letters) + 2)))
-    return {"languages": languages, "letters": letters, "starts": starts, "bits": bits,
+    return {"languages": languages, "letters": letters, "starts": starts, "ends": ends, "bits": bits,
+            "rare": np.array(sorted(rare.items()), np.int64).reshape(-1, 2),
             "table": np.concatenate(tables) if tables else np.zeros((0, WIDTH), np.int32)}
 
 
@@ -113,14 +119,26 @@ class Languages:
     def __init__(self, learned: dict):
         self.names, self.bits = learned["languages"], np.array(learned["bits"])
         self.table, self.starts = learned["table"].reshape(-1), np.array(learned["starts"], np.int32)
-        self.alphabet = Alphabet(learned["letters"])
+        self.ends = np.array(learned["ends"], np.int32)
+        self.alphabet, self.symbols = Alphabet(learned["letters"]), len(learned["letters"]) + 2
+        self.rare, self.to = np.append(learned["rare"], [[np.iinfo(np.int64).max, -1]], axis=0).T.copy()
+
+    def rare_steps(self, states: np.ndarray, symbols: np.ndarray) -> np.ndarray:
+        """What the table would hold for symbols that have no column in it."""
+        def found(states: np.ndarray) -> np.ndarray:
+            steps = states.astype(np.int64) * self.symbols + symbols
+            at = np.searchsorted(self.rare, steps)
+            return np.where(self.rare[at] == steps, self.to[at], -1)
+
+        after, first = found(states), found(self.starts[:, None])
+        return np.where(after >= 0, after, ~np.where(first >= 0, first, self.ends[:, None]))
 
     def phrases(self, documents: list[np.ndarray]) -> np.ndarray:
         """Number of phrases of each document in each language."""
         sizes = np.array([len(d) for d in documents])
         lanes_of = -(-sizes // STRETCH)
         owner = np.repeat(np.arange(len(documents)), lanes_of)
-        text = np.concatenate([*documents, np.zeros(STRETCH, np.uint8)])
+        text = np.concatenate([*documents, np.zeros(STRETCH, np.int32)])
         nth = np.arange(len(owner)) - np.repeat(np.cumsum(lanes_of) - lanes_of, lanes_of)
         begin = np.repeat(np.cumsum(sizes) - sizes, lanes_of) + nth * STRETCH
         length = np.minimum(sizes[owner] - nth * STRETCH, STRETCH)
@@ -128,12 +146,15 @@ class Languages:
         owner, begin, length = owner[order], begin[order], length[order]
         symbols = text[begin[:, None] + np.arange(STRETCH)].T.astype(np.int32, order="C")
         active = len(length) - np.searchsorted(length[::-1], np.arange(STRETCH), side="right")
-        state = np.repeat(self.starts[:, None], len(owner), axis=1)
-        count = np.ones(state.shape, np.int32)
+        state = np.repeat(self.ends[:, None], len(owner), axis=1)
+        count = np.zeros(state.shape, np.int32)
         for at in range(STRETCH):
             if not (n := active[at]):
                 break
-            after = self.table[state[:, :n] * WIDTH + symbols[at, :n]]
+            now = symbols[at, :n]
+            after = self.table[state[:, :n] * WIDTH + np.minimum(now, WIDTH - 1)]
+            if len(rare := np.flatnonzero(now >= WIDTH)):
+                after[:, rare] = self.rare_steps(state[:, rare], now[rare])
             count[:, :n] += after < 0
             state[:, :n] = after ^ (after >> 31)
         return np.stack([np.bincount(owner, c, len(documents)) for c in count], axis=1)
