@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from ledgerwise.session import fresh_work_dir
 
-from . import (byte_bpe, decontamination, html_text, language_id, ngram_join, quality_rules, secret_scan, token_counts,
-               toxicity)
+from . import (byte_bpe, decontamination, exact_copies, filter_audit, html_text, language_id, ngram_join, quality_rules,
+               resampling, secret_scan, token_counts, toxicity)
 
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -100,3 +100,22 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
               for k, kind in enumerate(secret_scan.KINDS[:3])]
     return found.select("doc_id", *counts, F.sha2(secret_scan.described(certain), 256).alias("base_sha256"),
                         secret_scan.described(F.col("secrets")).alias("spans"))
+
+
+def benchmark_like_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents of 20 words or more, drawn by how much their words resemble the benchmark's."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    gains = resampling.learn_gains(documents, table(spark, folder, "benchmark"))
+    scored = resampling.score(documents, gains, seed="2024").drop("text")
+    return resampling.rank_highest(scored, percent=10, least_words=20).select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Which document stays of each group of equal texts."""
+    documents = table(spark, folder, "documents").select("doc_id", "text")
+    return exact_copies.mark_copies(documents).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What each of five filters removes from each source, for all orders of the filters."""
+    return filter_audit.audit(table(spark, folder, "documents"), table(spark, folder, "labels"))
