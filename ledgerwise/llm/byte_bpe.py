@@ -14,6 +14,7 @@ length is encoded as one piece.  Added columns replace columns of their name.
 from __future__ import annotations
 
 import base64
+from collections.abc import Iterator
 from itertools import pairwise
 
 import ahocorasick
@@ -135,6 +136,12 @@ class ByteBpe:
             stretches = CUT.split(text)
             return self._stretch(stretches[0]) + b"".join(self._stretch(" " + s) for s in stretches[1:])
 
+    def forget(self) -> None:
+        """Give back the memory of what was remembered of texts."""
+        self.packed_pieces.clear()
+        self.after_space.clear()
+        pa.default_memory_pool().release_unused()
+
     def decode(self, ids: bytes | None) -> bytes:
         return b"".join(map(self.token.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
 
@@ -144,9 +151,11 @@ def encode(df: DataFrame, rank_file: str, text: str = "text", ids: str = "token_
     shared = share(df.sparkSession, read_bytes(rank_file))
 
     @F.arrow_udf(BinaryType())
-    def encoded(texts: pa.Array) -> pa.Array:
+    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         bpe = built(shared, ByteBpe)
-        return pa.array((bpe.encode(text.as_py()) for text in texts), pa.binary())
+        for texts in batches:
+            yield pa.array((bpe.encode(text.as_py()) for text in texts), pa.binary())
+        bpe.forget()  # the worker may idle beside tasks that need the memory
 
     return df.withColumn(ids, encoded(F.col(text)))
 

@@ -15,16 +15,24 @@ CUT = re.compile(r"(?<=\S) (?=\S)")
 
 
 class Remembered(dict):
-    """Results of ``make`` by stretch of text, forgotten all at once when full."""
+    """Results of ``make`` by stretch of text, forgotten all at once when full.
+
+    Long stretches hardly come again and are not remembered, so the number of
+    results bounds the memory too.
+    """
+
+    LONGEST = 100
 
     def __init__(self, make: Callable, most: int = 250_000):
         super().__init__()
         self.make, self.most = make, most
 
     def __missing__(self, stretch: str):
-        if len(self) >= self.most:
-            self.clear()
-        value = self[stretch] = self.make(stretch)
+        value = self.make(stretch)
+        if len(stretch) <= self.LONGEST:
+            if len(self) >= self.most:
+                self.clear()
+            self[stretch] = value
         return value
 
 
