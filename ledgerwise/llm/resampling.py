@@ -135,11 +135,13 @@ def rank_highest(scored: DataFrame, percent: int, least_words: int, id: str = "d
 
     The rows are sorted over all tasks and written, each with its place in its
     task, to the shared work folder; adding the sizes of the tasks before gives
-    the rank.  Drop wide columns such as the text before.
+    the rank.  Sorting reads its input twice, so that is written first too.
+    Drop wide columns such as the text before.
     """
     spark, path = scored.sparkSession, fresh_work_dir(scored.sparkSession, "ranked")
     eligible = F.coalesce(F.col("n_words") >= least_words, F.lit(False))
-    (scored.drop("rank").withColumn("_eligible", eligible).orderBy(F.desc("_eligible"), F.desc("score"), F.col(id))
+    scored.drop("rank").withColumn("_eligible", eligible).write.parquet(f"{path}-scored")
+    (spark.read.parquet(f"{path}-scored").orderBy(F.desc("_eligible"), F.desc("score"), F.col(id))
      .withColumn("_place", F.monotonically_increasing_id()).write.parquet(path))
     rows = spark.read.parquet(path)
     task = F.shiftright("_place", 33)  # the number's upper bits; the lower ones count a task's rows
