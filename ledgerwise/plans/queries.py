@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators import (categorizer, ingest, market, phrases, quality, rankings,
-                                  reports, requests, rollups, watchlists)
+from ledgerwise.operators import (categorizer, comparison, forecast, ingest, market, phrases, quality, rankings,
+                                  repair, reports, requests, rollups, watchlists)
 from ledgerwise.session import fresh_work_dir
 from ledgerwise.sources import raw, report_tables, state_documents
 
@@ -21,6 +21,7 @@ REPORT_DATE = "2025-01-01"
 QUOTE_DATE = "2024-12-31"
 PERIOD_FROM = "2024-01-01"
 PERIOD_TO = "2024-12-31"
+FORECAST_MONTHS = ["2024-12", "2025-01"]  # the first one can be held against what was spent
 
 
 # ---- typed inputs (de-duplicated, amounts and dates read, raw labels kept) -----------------
@@ -474,3 +475,23 @@ def savings_pace(spark, root):
     """Monthly funding pace of each goal and the month it would reach its target."""
     return rankings.savings_pace(ingest_savings_ledger(spark, root), savings_by_goal(spark, root),
                                  QUOTE_DATE, months=6)
+
+
+def peer_spending_comparison(spark, root):
+    """Each account's spending per category in the report year beside that of all accounts."""
+    entries = _expenses(spark, root, [*_LABEL_TOTALS, "entry_date"]).where(F.col("entry_date").between(PERIOD_FROM, PERIOD_TO))
+    return comparison.peer_spending_comparison(rollups.expenses_by_category(entries))
+
+
+def spending_forecast(spark, root):
+    """Write next month's expected spending per account and category, and read it."""
+    path = fresh_work_dir(spark, "spending-forecast")
+    forecast.spending_forecast(ingest_expense_ledger(spark, root), FORECAST_MONTHS).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def undo_double_imports(spark, root):
+    """Write the expense ledger without the entries of second imports, those apart, and read the repaired ledger."""
+    path = fresh_work_dir(spark, "repaired-expenses")
+    repair.write_repaired(ingest.clean_expenses(raw.expense_entries(spark, root), keep=("ingested_at",)), path)
+    return repair.read_repaired(spark, path)

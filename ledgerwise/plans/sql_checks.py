@@ -874,8 +874,8 @@ p AS (SELECT *, list_position(list_transform(words, lambda x: list_contains({_PR
       FROM w),
 l AS (SELECT *,
              CASE WHEN idx IS NOT NULL THEN {strip_ws_sql(
-                 "regexp_replace(regexp_replace(rest, '^\\s*(\\S+\\s+){' || "
-                 "CAST(idx - 1 AS VARCHAR) || '}\\S+', ''), '^\\s', '')")} END AS label_text,
+                 "translate(regexp_replace(rest, '^\\s*(\\S+\\s+){' || "
+                 "CAST(idx - 1 AS VARCHAR) || '}\\S+', ''), ',' || chr(10), '  ')")} END AS label_text,
              CASE WHEN decimals <> '' THEN whole || '.' || decimals ELSE whole END AS number
       FROM p),
 r AS (SELECT *, CASE WHEN NOT has_number THEN 'no_amount'
@@ -1006,18 +1006,39 @@ p AS (
   FROM j),
 n AS (
   SELECT *, CASE WHEN target > 0 AND target - saved <= 0 THEN 0
-                 WHEN target > 0 AND pace > 0
-                   THEN (CAST((target - saved) * 100 AS HUGEINT) + CAST(pace * 100 AS HUGEINT) - 1)
-                        // CAST(pace * 100 AS HUGEINT) END AS months_needed
+                 WHEN target > 0 AND recent_sum > 0
+                   THEN (CAST((target - saved) * 100 AS HUGEINT) * 6 + CAST(recent_sum * 100 AS HUGEINT) - 1)
+                        // CAST(recent_sum * 100 AS HUGEINT) END AS months_needed
   FROM p)
 SELECT account_id, goal_key, goal, saved, target, CAST(pace AS DECIMAL(38,2)) AS monthly_pace,
        CAST(months_needed AS BIGINT) AS months_to_target,
-       CASE WHEN months_needed IS NOT NULL
+       CASE WHEN months_needed < 90000
             THEN strftime(DATE '2024-12-31' + to_months(CAST(months_needed AS INTEGER)), '%Y-%m')
        END AS projected_month
 FROM n"""
 
 
+PEER_SPENDING_COMPARISON_SQL = _more(_EXP) + """
+totals AS (
+  SELECT account_id, category_key, CAST(sum(amount) AS DECIMAL(38,2)) AS total FROM exp
+  WHERE entry_date BETWEEN DATE '2024-01-01' AND DATE '2024-12-31' GROUP BY account_id, category_key)
+SELECT account_id, category_key, total, CAST(count(*) OVER all_accounts AS BIGINT) AS accounts,
+       quantile_cont(total::DOUBLE, 0.5) OVER all_accounts AS median_total,
+       (rank() OVER (PARTITION BY category_key ORDER BY total) - 1)::DOUBLE
+         / nullif(count(*) OVER all_accounts - 1, 0) * 100 AS below_pct
+FROM totals WINDOW all_accounts AS (PARTITION BY category_key)"""
+
+UNDO_DOUBLE_IMPORTS_SQL = _more(_EXP) + f"""
+arrived AS (SELECT DISTINCT entry_id, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day FROM expense_entries),
+e AS (SELECT exp.*, day FROM exp JOIN arrived USING (entry_id))
+SELECT entry_id, account_id, seq, entry_date, category_key, {L('category_key')} AS category, amount, description
+FROM e WHERE NOT EXISTS (
+  SELECT 1 FROM e AS first
+  WHERE first.account_id = e.account_id AND first.entry_date = e.entry_date AND first.category_key = e.category_key
+    AND first.amount = e.amount AND first.description IS NOT DISTINCT FROM e.description
+    AND first.seq < e.seq AND first.day < e.day AND e.amount <> 0)"""
+
+
 # Python's white-space class, for RE2 patterns.
 _PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")

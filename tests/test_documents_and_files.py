@@ -206,11 +206,14 @@ def test_document_amounts_as_numbers_or_text(spark):
     # Made-up document with amounts written as large and small JSON numbers and as text.
     doc = ('{"gastos_detalhe_bruto": [{"id_unico": "a", "gasto_total": 12345678.91}, '
            '{"id_unico": "b", "gasto_total": 0.004}, {"id_unico": "c", "gasto_total": "12,5"}, '
-           '{"id_unico": "d", "gasto_total": "7.255"}, {"id_unico": "e"}]}')
+           '{"id_unico": "d", "gasto_total": "7.255"}, {"id_unico": "e"}, '
+           '{"gasto_total": "1E3"}, {"gasto_total": 1e3}, {"gasto_total": 1234567890123456.78}, '
+           '{"gasto_total": true}, {"gasto_total": -0.005}]}')
     docs = spark.createDataFrame([(1, 5, t, doc)], STATE_DOCUMENTS)
     got = [r.amount for r in state_documents.import_state_documents(docs).orderBy("pos").collect()]
     assert got == [Decimal("12345678.91"), Decimal("0.00"), Decimal("0.00"), Decimal("7.26"),
-                   Decimal("0.00")]
+                   Decimal("0.00"), Decimal("0.00"), Decimal("1000.00"), Decimal("1234567890123456.78"),
+                   Decimal("0.00"), Decimal("-0.01")]
 
 
 def test_each_part_of_a_document_is_read_on_its_own(spark):
