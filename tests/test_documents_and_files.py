@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime
 import json
 import os
+import tempfile
 from decimal import Decimal
 
 from pyspark.sql import functions as F
@@ -14,7 +15,7 @@ from ledgerwise.operators.reconcile import reconcile_documents
 from ledgerwise.plans import incremental, queries
 from ledgerwise.schemas import CLEAN_EXPENSES, CLEAN_INCOME, CLEAN_SAVINGS, STATE_DOCUMENTS
 from ledgerwise.sources import raw, state_documents
-from ledgerwise.sources.expense_csv import append_to_ledger, import_expense_csv
+from ledgerwise.sources.expense_csv import import_expense_csv, import_to_ledger
 
 
 def test_documents_round_trip(spark, tiny):
@@ -96,13 +97,21 @@ def test_csv_rows_append_after_ledger(spark, scratch, tiny):
     os.makedirs(folder)
     with open(os.path.join(folder, "a.csv"), "w", encoding="utf-8") as fh:
         fh.write("departamento,gasto_total\nLazer,5\nLazer,6\n")
-    rows, _ = import_expense_csv(spark, scratch, "b", "2025-01-01")
-    ledger = queries.ingest_expense_ledger(spark, tiny).limit(3) \
-        .withColumn("account_id", F.lit(1).cast("long"))
-    out = append_to_ledger(ledger, rows)
-    last = max(r.seq for r in ledger.collect())
-    new = out.filter(F.col("seq") > last).orderBy("seq").collect()
-    assert [r.amount for r in new] == [Decimal("5.00"), Decimal("6.00")]
+    os.makedirs(f"{scratch}/account_id=2")
+    with open(f"{scratch}/account_id=2/a.csv", "w", encoding="utf-8") as fh:
+        fh.write("categoria,valor\nLazer,5\n")
+    before = queries.ingest_expense_ledger(spark, tiny).limit(3).withColumn("account_id", F.lit(1).cast("long")).collect()
+    work = tempfile.mkdtemp(prefix="ledgerwise-test-")
+    spark.createDataFrame(before, CLEAN_EXPENSES).write.parquet(f"{work}/ledger")
+    imported = import_to_ledger(spark, scratch, "b", "2025-01-01", f"{work}/ledger", f"{work}/import")
+    assert imported.count() == 2
+    after = spark.read.parquet(f"{work}/ledger")
+    last = max(r.seq for r in before)
+    assert [(r.seq, r.amount) for r in after.where(F.col("seq") > last).orderBy("seq").collect()] == [
+        (last + 1, Decimal("5.00")), (last + 2, Decimal("6.00"))]
+    assert after.count() == 5
+    rejected = spark.read.parquet(f"{work}/import/rejected").collect()
+    assert [(r.path.split("account_id=")[1][0], r.reason) for r in rejected] == [("2", "missing_required_column")]
 
 
 def test_incremental_merge_equals_full_ingest(spark, tiny, scratch):

@@ -42,15 +42,42 @@ def test_csv_files_with_many_columns_quotes_and_several_per_account(spark, scrat
     rows, rejected = import_expense_csv(spark, scratch, "batch", "2024-01-31")
     got = sorted(rows.select("line", "description", "amount", "entry_id").collect())
     assert [tuple(r)[:3] for r in got] == [
-        (1, 'Bar "Azul", centro', Decimal("10.00")), (2, "Casa", Decimal("5.00")), (3, "Luz", Decimal("7.50"))]
-    assert len({r.entry_id for r in got}) == 3
-    assert [r.reason for r in rejected.collect()] == ["line_break_in_quotes"]
+        (1, 'Bar "Azul", centro', Decimal("10.00")), (1, "Casa\nnova", Decimal("3.00")), (2, "Casa", Decimal("5.00")),
+        (3, "Luz", Decimal("7.50"))]
+    assert len({r.entry_id for r in got}) == 4
+    assert rejected.count() == 0
+
+
+def test_csv_rows_over_several_lines_in_files_cut_anywhere(spark, scratch):
+    import csv
+    import os
+    import random
+
+    rng, expected = random.Random(1), {}
+    pieces = ["a", "b c", ",", '"', '""', "\n", "\r\n", "\n\n", "é", "", "1"]
+    for account in range(5):
+        labels = ["".join(rng.choices(pieces, k=rng.randrange(6))) for _ in range(rng.choice([3, 60]))]
+        os.makedirs(f"{scratch}/account_id={account}")
+        with open(f"{scratch}/account_id={account}/a.csv", "w", encoding="utf-8", newline="") as file:
+            writer = csv.writer(file, lineterminator=rng.choice(["\n", "\r\n"]), quoting=rng.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+            writer.writerows([("departamento", "gasto_total"), *((label, i) for i, label in enumerate(labels))])
+        expected |= {(account, i + 1): (label or None, i) for i, label in enumerate(labels)}
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "211")
+    try:
+        rows, rejected = import_expense_csv(spark, scratch, "batch", "2024-01-31")
+        got = {(r.account_id, r.line): (r.description, r.amount) for r in rows.collect()}
+        assert rejected.count() == 0
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert got == expected
 
 
 def test_csv_labels_may_hold_quotes(spark, scratch):
     import os
 
     files = {1: 'TV 50",10.00\nCasa,5\n', 2: '"Bar ""Azul""",1\n"TV 50""",2\n"TV" 50,3\n,4\n', 3: 'Luz,1\n"Casa, ""nova\n",3\n',
+             5: 'Luz,1\n"Casa,3\nGás,4\n',
              4: 'x" y" z",1\n"' + 'a ""b"" ' * 20_000 + '",2\n'}
     for account, lines in files.items():
         os.makedirs(f"{scratch}/account_id={account}")
@@ -60,8 +87,8 @@ def test_csv_labels_may_hold_quotes(spark, scratch):
     got = {(r.account_id, r.line): (r.description, r.amount) for r in rows.collect()}
     assert got == {
         (1, 1): ('TV 50"', 10), (1, 2): ("Casa", 5), (2, 1): ('Bar "Azul"', 1), (2, 2): ('TV 50"', 2), (2, 3): ('"TV" 50', 3),
-        (2, 4): (None, 4), (4, 1): ('x" y" z"', 1), (4, 2): ('a "b" ' * 20_000, 2)}
-    assert [(r.path.split("account_id=")[1][0], r.reason) for r in rejected.collect()] == [("3", "line_break_in_quotes")]
+        (2, 4): (None, 4), (3, 1): ("Luz", 1), (3, 2): ('Casa, "nova\n', 3), (4, 1): ('x" y" z"', 1), (4, 2): ('a "b" ' * 20_000, 2)}
+    assert [(r.path.split("account_id=")[1][0], r.reason) for r in rejected.collect()] == [("5", "quote_not_closed")]
 
 
 def test_a_phrase_may_have_any_length(spark):
