@@ -69,8 +69,9 @@ def typed_expenses(raw: DataFrame, columns: list[str] | None = None,
     return _typed(raw, "category", columns, keep)
 
 
-def typed_income(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
-    return _typed(raw, "source", columns)
+def typed_income(raw: DataFrame, columns: list[str] | None = None,
+                 keep: tuple[str, ...] = ()) -> DataFrame:
+    return _typed(raw, "source", columns, keep)
 
 
 def _typed(raw, label_col, columns, keep=()):

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerwise.operators import (categorizer, comparison, forecast, ingest, market, phrases, quality, rankings,
-                                  repair, reports, requests, rollups, watchlists)
+from ledgerwise.functions.labels import label_key
+from ledgerwise.operators import (categorizer, comparison, corrections, forecast, ingest, market, phrases, quality, rankings,
+                                  recurring, repair, reports, requests, restatements, rollups, watchlists)
 from ledgerwise.session import fresh_work_dir
 from ledgerwise.sources import raw, report_tables, state_documents
 
@@ -495,3 +496,49 @@ def undo_double_imports(spark, root):
     path = fresh_work_dir(spark, "repaired-expenses")
     repair.write_repaired(ingest.clean_expenses(raw.expense_entries(spark, root), keep=("ingested_at",)), path)
     return repair.read_repaired(spark, path)
+
+
+def _all_entries(spark, root, kinds, columns):
+    """Typed entries of several ledgers as (ledger, raw_label, amount, ...)."""
+    tables = {"expense": raw.expense_entries, "income": raw.income_entries, "savings": raw.savings_entries}
+    out = None
+    for kind in kinds:
+        amount = ingest.KINDS[kind].amount
+        rows = ingest.TYPED[kind](tables[kind](spark, root), [amount if c == "amount" else c for c in columns])
+        rows = rows.withColumnRenamed(amount, "amount").withColumn("ledger", F.lit(kind))
+        out = rows if out is None else out.unionByName(rows)
+    return out
+
+
+def label_corrections(spark, root):
+    """The label probably meant by each misspelt category, source or goal."""
+    spellings = _all_entries(spark, root, ["expense", "income", "savings"], ["raw_label"]) \
+        .groupBy("ledger", "raw_label").agg(F.count("*").alias("n"))
+    labels = spellings.select("ledger", label_key("raw_label").alias("label_key"), "n").where("label_key is not null") \
+        .groupBy("ledger", "label_key").agg(F.sum("n").alias("entries"))
+    return corrections.label_corrections(labels)
+
+
+def recurring_entries(spark, root):
+    """Weekly and monthly series of bills and income, with the next date."""
+    days = _all_entries(spark, root, ["expense", "income"], ["account_id", "raw_label", "entry_date", "amount"]) \
+        .groupBy("account_id", "ledger", "raw_label", "entry_date").agg(F.sum("amount").alias("amount"))
+    return recurring.recurring_entries(days.withColumn("label_key", label_key("raw_label")))
+
+
+def month_restatements(spark, root):
+    """How entries that arrive after a month's end change its income and expenses."""
+    table = fresh_work_dir(spark, "month-changes")
+    restatements.take_in_days(spark, _arrived_entries(spark, root), table)
+    return restatements.month_restatements(spark, table)
+
+
+def _arrived_entries(spark, root):
+    columns = ["account_id", "entry_date", "amount"]
+    return ingest.typed_expenses(raw.expense_entries(spark, root), columns, keep=("ingested_at",)).withColumn("ledger", F.lit("expense")) \
+        .unionByName(ingest.typed_income(raw.income_entries(spark, root), columns, keep=("ingested_at",)).withColumn("ledger", F.lit("income")))
+
+
+def watchlist_returns(spark, root):
+    """Price change of every ticker since it was added to a watchlist."""
+    return market.watchlist_returns(watchlist_additions(spark, root), raw.ledger_requests(spark, root), load_price_bars(spark, root), QUOTE_DATE)

@@ -1039,6 +1039,66 @@ FROM e WHERE NOT EXISTS (
     AND first.seq < e.seq AND first.day < e.day AND e.amount <> 0)"""
 
 
+RECURRING_ENTRIES_SQL = _more(_EXP, _INC) + """
+days AS (
+  SELECT account_id, ledger, label_key, entry_date, sum(amount) AS amount FROM (
+    SELECT account_id, 'expense' AS ledger, category_key AS label_key, entry_date, amount FROM exp
+    UNION ALL SELECT account_id, 'income', source_key, entry_date, amount FROM inc)
+  WHERE entry_date IS NOT NULL AND label_key IS NOT NULL GROUP BY ALL),
+gaps AS (
+  SELECT *, lag(entry_date) OVER o AS previous, row_number() OVER o AS n,
+         CASE WHEN entry_date - lag(entry_date) OVER o BETWEEN 6 AND 8 THEN 'weekly'
+              WHEN entry_date - lag(entry_date) OVER o BETWEEN 25 AND 34 THEN 'monthly' END AS period
+  FROM days WINDOW o AS (PARTITION BY account_id, ledger, label_key ORDER BY entry_date)),
+runs AS (
+  SELECT *, n - row_number() OVER (PARTITION BY account_id, ledger, label_key, period ORDER BY n) AS run FROM gaps)
+SELECT account_id, ledger, label_key, period, min(previous) AS first_date, max(entry_date) AS last_date,
+       CAST(count(*) + 1 AS BIGINT) AS dates, CAST(arg_max(amount, entry_date) AS DECIMAL(38,2)) AS last_amount,
+       CAST(CASE period WHEN 'weekly' THEN max(entry_date) + 7
+            ELSE max(entry_date) + INTERVAL 1 MONTH END AS DATE) AS next_date
+FROM runs WHERE period IS NOT NULL GROUP BY account_id, ledger, label_key, period, run HAVING count(*) >= 3"""
+
+MONTH_RESTATEMENTS_SQL = _more(_EXP, _INC) + """
+arrived AS (
+  SELECT DISTINCT entry_id, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE) AS day, 'e' AS ledger FROM expense_entries
+  UNION ALL SELECT DISTINCT entry_id, CAST(ingested_at AT TIME ZONE 'UTC' AS DATE), 'i' FROM income_entries),
+e AS (
+  SELECT account_id, entry_date, day, 0 AS income, amount AS expenses FROM exp JOIN arrived ON exp.entry_id = arrived.entry_id AND ledger = 'e'
+  UNION ALL SELECT account_id, entry_date, day, amount, 0 FROM inc JOIN arrived ON inc.entry_id = arrived.entry_id AND ledger = 'i'),
+m AS (SELECT *, strftime(entry_date, '%Y-%m') AS month, day > last_day(entry_date) AS late FROM e WHERE entry_date IS NOT NULL),
+d AS (
+  SELECT account_id, month, day, count(*) FILTER (late) AS entries, sum(income) FILTER (late) AS ic, sum(expenses) FILTER (late) AS ec,
+         sum(income) AS i, sum(expenses) AS x FROM m GROUP BY account_id, month, day),
+t AS (SELECT *, sum(i) OVER w AS income, sum(x) OVER w AS expenses FROM d WINDOW w AS (PARTITION BY account_id, month ORDER BY day))
+SELECT account_id, month, day AS changed_on, CAST(entries AS BIGINT) AS entries, CAST(ic AS DECIMAL(38,2)) AS income_change,
+       CAST(ec AS DECIMAL(38,2)) AS expenses_change, CAST(income AS DECIMAL(38,2)) AS income, CAST(expenses AS DECIMAL(38,2)) AS expenses
+FROM t WHERE entries > 0"""
+
+WATCHLIST_RETURNS_SQL = f"""
+WITH additions AS ({WATCHLIST_ADDITIONS_SQL}), {_BARS},
+a AS (
+  SELECT request_id, a.account_id, ticker, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS added_on
+  FROM additions a JOIN ledger_requests USING (request_id) WHERE reject_reason IS NULL),
+p AS (
+  SELECT a.*, (SELECT arg_max(close, bar_date) FROM bars b WHERE b.ticker = a.ticker AND bar_date <= added_on AND close IS NOT NULL) AS start_close,
+         (SELECT arg_max(close, bar_date) FROM bars b WHERE b.ticker = a.ticker AND bar_date <= DATE '2024-12-31' AND close IS NOT NULL) AS last_close
+  FROM a)
+SELECT *, CASE WHEN start_close <> 0 THEN (last_close - start_close) / start_close * 100 END AS return_pct FROM p"""
+
+LABEL_CORRECTIONS_SQL = _more(_EXP, _INC, _SAV) + """
+labels AS (
+  SELECT ledger, label_key, count(*) AS entries FROM (
+    SELECT 'expense' AS ledger, category_key AS label_key FROM exp UNION ALL SELECT 'income', source_key FROM inc
+    UNION ALL SELECT 'savings', goal_key FROM sav) WHERE label_key IS NOT NULL GROUP BY ALL),
+pairs AS (
+  SELECT a.ledger, a.label_key, b.label_key AS meant, b.entries FROM labels a JOIN labels b
+    ON a.ledger = b.ledger AND b.entries >= 10 * a.entries AND length(a.label_key) >= 5
+   AND abs(length(a.label_key) - length(b.label_key)) <= 1 AND damerau_levenshtein(a.label_key, b.label_key) = 1)
+SELECT l.ledger, l.label_key, CAST(l.entries AS BIGINT) AS entries,
+       (SELECT arg_min(meant, (-p.entries, meant)) FROM pairs p WHERE p.ledger = l.ledger AND p.label_key = l.label_key) AS suggested_key
+FROM labels l"""
+
+
 # Python's white-space class, for RE2 patterns.
 _PY_WS_RE2 = ("[\\t\\n\\x0B\\f\\r\\x1C-\\x20\\x{85}\\x{A0}\\x{1680}\\x{2000}-\\x{200A}"
               "\\x{2028}\\x{2029}\\x{202F}\\x{205F}\\x{3000}]")
