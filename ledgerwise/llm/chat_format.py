@@ -7,10 +7,6 @@ more renderings, with one-letter texts in the turn's place, show where within
 the span its text lies.  A template that changes earlier output when a turn is
 added rewrites history; such a conversation is flagged and has no spans.
 
-In conversations of more than ``CONTEXT`` turns each turn is first rendered after
-only that many earlier ones.  Where the pieces do not make up the whole output, or
-the template refuses them, the full prefixes are rendered.
-
 ``bracket_template`` is the default.  It puts marks around each turn and breaks
 up any mark that a text itself contains, in a way that ``unescape`` undoes.
 
@@ -34,8 +30,6 @@ Turns = list[dict[str, str]]
 MARKS = {"system": ("<<SYS>>", "<</SYS>>"), "user": ("[INST]", "[/INST]"), "assistant": ("<s>", "</s>")}
 CONTROL = re.compile(r"\\|<</?SYS>>|<</?ROLE|\[/?INST\]|</?s>")
 
-CONTEXT = 64  # earlier turns that a turn of a long conversation is first rendered after
-
 FORMATTED = ("formatted string, rewrites_history boolean, "
              "turns array<struct<start: int, end: int, text_start: int, text_end: int>>")
 
@@ -66,38 +60,26 @@ def role_of(span: str) -> str:
     return unescape(span[len("<<ROLE "):span.index(">>")].replace(">\\", ">"))
 
 
-def spans_within(whole: str, turns: Turns, template: Callable[[Turns], str],
-                 context: int) -> list[tuple[int, int, int, int]] | None:
-    """Spans in ``whole``, each turn rendered after ``context`` earlier ones at most; None if they do not make it up."""
-    spans, at = [], 0
+def locate(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, bool, list[tuple[int, int, int, int]]]:
+    """The whole output, whether history was rewritten, and per turn the span and its text's span.
+
+    Each turn is rendered after all turns before it, once as it is and twice
+    with another letter for its text, which shows where the text stands.
+    """
+    spans, earlier = [], template([])
     for k, turn in enumerate(turns):
-        before = turns[max(0, k - context):k]
-        earlier, now = template(before), template([*before, turn])
-        probes = [template([*before, {**turn, "text": letter}]) for letter in "ab"]
+        now = template(turns[:k + 1])
+        probes = [template([*turns[:k], {**turn, "text": letter}]) for letter in "ab"]
         if not all(x.startswith(earlier) for x in (now, *probes)):
-            return None
+            return template(turns), True, []
         first, second = (x[len(earlier):] for x in probes)
         opening = next((i for i, (a, b) in enumerate(zip(first, second, strict=False)) if a != b), None)
-        added = now[len(earlier):]
-        if opening is None or whole[at:at + len(added)] != added:
-            return None
+        if opening is None:
+            return template(turns), True, []
         closing = len(first) - opening - 1
-        spans.append((at, at + len(added), at + opening, at + len(added) - closing))
-        at += len(added)
-    return spans if at == len(whole) else None
-
-
-def locate(turns: Turns, template: Callable[[Turns], str]) -> tuple[str, bool, list[tuple[int, int, int, int]]]:
-    """The whole output, whether history was rewritten, and per turn the span and its text's span."""
-    whole, spans = template(turns), None
-    if len(turns) > CONTEXT:
-        try:
-            spans = spans_within(whole, turns, template, CONTEXT)
-        except Exception:  # templates may insist on how a conversation begins
-            spans = None
-    if spans is None:
-        spans = spans_within(whole, turns, template, len(turns))
-    return whole, spans is None, spans or []
+        spans.append((len(earlier), len(now), len(earlier) + opening, len(now) - closing))
+        earlier = now
+    return earlier, False, spans
 
 
 def format_conversations(rows: DataFrame, template: Callable[[Turns], str] = bracket_template) -> DataFrame:
