@@ -4,9 +4,7 @@ Raw ledger rows arrive as Parquet files in a landing folder, in arrival
 (``ingested_at``) order.  Each job:
 
 * reads the folder as a stream with the raw table's explicit schema;
-* drops redelivered copies with ``dropDuplicatesWithinWatermark`` on
-  ``entry_id`` (copies share ``ingested_at``, so a one-day watermark keeps
-  the de-duplication state bounded);
+* drops redelivered copies by ``entry_id``, for which the ids seen are kept for good;
 * cleans rows with the batch rules of :mod:`ledgerwise.operators.ingest`;
 * keeps progress and operator state in a checkpoint, so a restart resumes
   without losing or double counting rows.
