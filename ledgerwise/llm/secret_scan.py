@@ -15,7 +15,7 @@ is reported.
 
 from __future__ import annotations
 
-from functools import reduce
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +23,8 @@ from pyspark.sql import functions as F
 from .columns import let
 
 SCOPE = 300
+CHUNK = 256  # spans gathered at once
+SPANS = "array<struct<start: int, rank: int, end: int>>"
 KINDS = ("assign", "access", "hex", "value", "login", "endpoint")
 
 ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
@@ -33,40 +35,68 @@ LOGIN = r"(?i:user(?:_?name)?|login|client_?id)\x20*[:=]\x20*[A-Za-z0-9_.@-]{3,}
 ENDPOINT = r"(?:https?|ftp|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb)://[A-Za-z0-9.:/_@-]+"
 
 
+def swept(items: Column, start: Column, advance: Callable[[Column, Column], Column],
+          span: Callable[[Column, Column], Column]) -> Column:
+    """The spans that ``span(at, item)`` gives, NULL for none, while ``advance(at, item)`` moves ``at`` from item to item.
+
+    Adding to an array copies it, so spans are gathered by chunks and the time stays in proportion to the items.
+    """
+    def step(seen: Column, item: Column) -> Column:
+        return let(span(seen["at"], item), lambda made: F.struct(
+            advance(seen["at"], item).alias("at"),
+            F.when(made.isNull(), seen["spans"]).otherwise(F.concat(seen["spans"], F.array(made))).alias("spans")))
+
+    def chunk(seen: Column, part: Column) -> Column:
+        done = F.aggregate(part, F.struct(seen["at"].alias("at"), F.array().cast(SPANS).alias("spans")), step)
+        return let(done, lambda done: F.struct(done["at"].alias("at"), F.concat(seen["parts"], F.array(done["spans"])).alias("parts")))
+
+    begin = F.struct(start.alias("at"), F.array().cast(f"array<{SPANS}>").alias("parts"))
+    return let(items, lambda items: F.aggregate(chunks(items), begin, chunk, lambda seen: F.flatten(seen["parts"])))
+
+
+def chunks(items: Column) -> Column:
+    """An array cut into arrays of ``CHUNK`` elements; one empty array for an empty one."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(CHUNK))
+    return F.transform(starts, lambda first: F.slice(items, first, F.lit(CHUNK)))
+
+
 def spans_of(text: Column, kind: str, pattern: str, value: int = 0, least: int = 1) -> Column:
     """Spans of all matches whose group ``value`` has ``least`` characters or more.
 
     What stands between the matches, and the matches, add up to their places.
     """
-    none = F.array().cast("array<struct<start: int, rank: int, end: int>>")
-
-    def placed(matches: Column) -> Column:
-        between = F.transform(F.split(text, pattern, -1), F.length)
-        values = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(value)), F.length)
-        steps = F.arrays_zip(between.alias("gap"), F.transform(matches, F.length).alias("size"), values.alias("value"))
-        begin = F.struct(F.lit(0).alias("at"), none.alias("spans"))
+    def lengths(group: int) -> Column:
+        return F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(group)), F.length)
 
-        def step(seen: Column, x: Column) -> Column:
-            start = seen["at"] + x["gap"]
-            end = start + F.coalesce(x["size"], F.lit(0))
-            span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("rank"), end.alias("end"))
-            return F.struct(end.alias("at"), F.when(x["value"] >= least, F.concat(seen["spans"], F.array(span)))
-                            .otherwise(seen["spans"]).alias("spans"))
+    between = F.transform(F.split(text, pattern, -1), F.length)
+    steps = F.arrays_zip(between.alias("gap"), lengths(0).alias("size"), lengths(value).alias("value"))
+    placed = swept(steps, F.lit(0), lambda at, x: at + x["gap"] + F.coalesce(x["size"], F.lit(0)), lambda at, x: F.when(
+        x["value"] >= least, F.struct((at + x["gap"]).alias("start"), F.lit(KINDS.index(kind)).alias("rank"),
+                                      (at + x["gap"] + x["size"]).alias("end"))))
+    return F.when(F.regexp_like(text, F.lit(pattern)), placed).otherwise(F.array().cast(SPANS))
 
-        return F.aggregate(steps, begin, step, lambda seen: seen["spans"])
 
-    return F.when(F.regexp_like(text, F.lit(pattern)),
-                  let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)).otherwise(none)
+def near(spans: Column, others: Column, scope: int = SCOPE, found: bool = True) -> Column:
+    """Those spans that have one of the others within ``scope`` characters, or with ``found`` false those that have none.
 
+    In order of place, a span needs only the furthest end of the others that begin before its scope ends.
+    """
+    def looked_up(spans: Column) -> Column:
+        known = F.transform(others, lambda b: F.struct(
+            b["start"].alias("place"), F.lit(False).alias("asks"), b["end"].alias("reach"), b.alias("span")))
+        asking = F.transform(spans, lambda a: F.struct(
+            (a["end"] + scope).alias("place"), F.lit(True).alias("asks"), (a["start"] - scope).alias("reach"), a.alias("span")))
+        met = swept(F.sort_array(F.concat(known, asking)), F.lit(-(1 << 30)),
+                    lambda end, x: F.when(x["asks"], end).otherwise(F.greatest(end, x["reach"])),
+                    lambda end, x: F.when(x["asks"] & ((end >= x["reach"]) == F.lit(found)), x["span"]))
+        return F.when(F.size(spans) > 0, met).otherwise(spans)
 
-def near(spans: Column, others: Column, scope: int = SCOPE) -> Column:
-    """Those spans that have one of the others within ``scope`` characters."""
-    return F.filter(spans, lambda a: F.exists(others, lambda b: (b["start"] <= a["end"] + scope) & (b["end"] >= a["start"] - scope)))
+    return let(spans, looked_up)
 
 
 def apart(spans: Column, others: Column) -> Column:
     """Those spans that overlap none of the others."""
-    return F.filter(spans, lambda a: ~F.exists(others, lambda b: (b["start"] < a["end"]) & (b["end"] > a["start"])))
+    return near(spans, others, -1, found=False)
 
 
 def find_secrets(df: DataFrame, text: str = "text", secrets: str = "secrets") -> DataFrame:
@@ -82,7 +112,13 @@ def find_secrets(df: DataFrame, text: str = "text", secrets: str = "secrets") ->
         names, values = F.concat(found["access"], found["login"]), F.concat(base, found["value"])
         weak = [near(found["value"], names), near(found["login"], F.concat(found["assign"], found["hex"], found["value"])),
                 near(near(found["endpoint"], names), values)]
-        return F.sort_array(reduce(lambda known, more: F.concat(known, apart(more, known)), weak, base))
+
+        def with_weak(known: Column, rest: list[Column]) -> Column:
+            if not rest:
+                return F.sort_array(known)
+            return let(F.concat(known, apart(rest[0], known)), lambda more: with_weak(more, rest[1:]))
+
+        return let(base, lambda known: with_weak(known, weak))
 
     return df.withColumn(secrets, let(parts, linked))
 
@@ -94,13 +130,17 @@ def described(spans: Column) -> Column:
 
 
 def masked(text: Column, spans: Column, mask: str = "[secret]") -> Column:
-    """The text with each stretch of spans replaced by ``mask``."""
-    begin = F.struct(F.lit("").alias("out"), F.lit(0).alias("at"))
-
-    def step(seen: Column, s: Column) -> Column:
-        gap = F.substring(text, seen["at"] + 1, F.greatest(s["start"] - seen["at"], F.lit(0)))
-        return F.struct(F.when(s["start"] < seen["at"], seen["out"]).otherwise(F.concat(seen["out"], gap, F.lit(mask))).alias("out"),
-                        F.greatest(seen["at"], s["end"]).alias("at"))
-
-    whole = F.aggregate(spans, begin, step, lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
+    """The text with each stretch of spans replaced by ``mask``; the spans are in order."""
+    gaps = swept(spans, F.lit(0), lambda at, s: F.greatest(at, s["end"]), lambda at, s: F.when(
+        s["start"] >= at, F.struct(at.alias("start"), F.lit(0).alias("rank"), s["start"].alias("end"))))
+
+    def kept(part: Column) -> Column:
+        first = part[0]["start"]
+        stretch = F.substring(text, first + 1, F.element_at(part, -1)["end"] - first)
+        return let(stretch, lambda stretch: F.array_join(F.transform(part, lambda gap: F.concat(
+            F.substring(stretch, gap["start"] - first + 1, gap["end"] - gap["start"]), F.lit(mask))), ""))
+
+    last = F.array_max(F.transform(spans, lambda s: s["end"]))
+    whole = F.concat(F.array_join(let(gaps, lambda gaps: F.transform(chunks(gaps), kept)), ""),
+                     F.substring(text, last + 1, F.length(text)))
     return F.when(F.size(spans) > 0, whole).otherwise(text)
