@@ -132,7 +132,7 @@ def _lines(df: DataFrame, order_col: str, text, name: str) -> DataFrame:
 
 
 def ledger_counts(expenses: DataFrame, income: DataFrame) -> DataFrame:
-    """Expense and income rows per account."""
+    """Expense and income rows per account, of ledgers or their rollups."""
     exp = expenses.groupBy("account_id").agg(F.count(F.lit(1)).alias("expense_rows"))
     inc = income.groupBy("account_id").agg(F.count(F.lit(1)).alias("income_rows"))
     return exp.join(inc, "account_id", "full").na.fill(0, ["expense_rows", "income_rows"])
@@ -142,9 +142,10 @@ def financial_context(balance: DataFrame, top5: DataFrame, recent: DataFrame,
                       risk: DataFrame, ledger_counts: DataFrame) -> DataFrame:
     """One plain-text financial profile per account with income or expense rows.
 
-    Inputs: account_balance, top_expense_categories (k=5), recent_income,
-    commitment_risk and per-account row counts (``expense_rows``,
-    ``income_rows``)."""
+    Inputs: account_balance or commitment_risk (income, expenses),
+    top_expense_categories (k=5), recent_income, commitment_risk and
+    per-account row counts (``expense_rows``, ``income_rows``), of which only
+    zero or more matters."""
     top_lines = _lines(top5, "rank",
                        F.concat(F.lit("  - "), F.coalesce(F.col("category"), F.lit(MISSING_TEXT)),
                                 F.lit(": "), money_text(F.col("total")), F.lit("\n")), "top_lines")

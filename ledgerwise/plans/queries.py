@@ -227,21 +227,34 @@ def display_amounts(spark, root):
     return reports.display_amounts(goal_progress(spark, root))
 
 
+def _written(spark, df, path) -> DataFrame:
+    """A rollup that several reports draw on, computed once."""
+    df.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def financial_context(spark, root):
     """A plain-text financial profile per account."""
-    return reports.financial_context(account_balance(spark, root),
-                                     top_expense_categories(spark, root),
-                                     recent_income(spark, root), commitment_risk(spark, root),
-                                     reports.ledger_counts(_expenses(spark, root, ["account_id"]),
-                                                           _income(spark, root, ["account_id"])))
+    categories = _written(spark, expenses_by_category(spark, root), fresh_work_dir(spark, "financial-context"))
+    income = _income(spark, root, ["account_id", "seq", "entry_date", "amount"])
+    totals = rollups.commitment_risk(categories.withColumnRenamed("total", "amount"), income)
+    return reports.financial_context(totals, rankings.top_expense_categories(categories, k=5),
+                                     rankings.recent_income(income, n=3), totals,
+                                     reports.ledger_counts(categories, income))
 
 
 def report_brief(spark, root):
     """Per-account analysis brief with a text summary."""
-    return reports.report_brief(account_balance(spark, root), income_concentration(spark, root),
-                                savings_overview(spark, root),
-                                expense_attention_points(spark, root), nearest_goal(spark, root),
-                                ranked_breakdown(spark, root), goal_progress(spark, root))
+    folder = fresh_work_dir(spark, "report-brief")
+    categories = _written(spark, expenses_by_category(spark, root), f"{folder}/categories")
+    sources = _written(spark, income_by_source(spark, root), f"{folder}/sources")
+    progress = _written(spark, goal_progress(spark, root), f"{folder}/goals")
+    balance = rollups.account_balance(categories.withColumnRenamed("total", "amount"),
+                                      sources.withColumnRenamed("total", "amount"),
+                                      progress.withColumnRenamed("saved", "deposit"))
+    return reports.report_brief(balance, rollups.income_concentration(sources), rollups.savings_overview(progress),
+                                rankings.expense_attention_points(categories, balance, k=3),
+                                rankings.nearest_goal(progress), rankings.ranked_breakdown(categories, sources), progress)
 
 
 # ---- market and watchlists ---------------------------------------------------------------
