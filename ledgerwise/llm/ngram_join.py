@@ -364,8 +364,8 @@ def one_of_each_group(df: DataFrame, id_column: str = "doc_id", text: str = "tex
     dropped = (groups.where("n_shingles > 0").join(several, "component_id").select("set", "best").distinct()
                .groupBy("set").agg(F.max(F.col("set") == F.col("best")).alias("stays")))
     row = F.struct(*(F.col(f"`{c}`") for c in df.columns)).alias("row")
-    marked = (described(df.withColumn("_text", F.col(text)), "_text", n)
-              .select(row, F.col("grams.set").alias("set"), F.col(id_column).alias("id")).join(dropped, "set", "left"))
+    marked = (described(df.select(row, F.col(id_column).alias("id"), F.col(text).alias("text")), "text", n)
+              .select("row", "id", F.col("grams.set").alias("set")).join(dropped, "set", "left"))
     single = marked.where("stays is null").select("row.*")
     first = marked.where("stays").groupBy("set").agg(F.min_by("row", F.struct(F.col("id").isNull(), "id")).alias("row"))
     return single.unionByName(first.select("row.*"))
