@@ -65,6 +65,15 @@ def test_secret_digests(spark, folder, documents):
         assert [row.n_assign, row.n_access, row.n_hex] == [sum(f[3] == kind for f in found) for kind in SECRETS]
 
 
+def test_secrets_are_counted_by_kind_wherever_they_stand(spark, scratch):
+    # Secrets made up for the test.
+    assign, access, hexadecimal = "token = abcdefgh", "AKIA" + "B7" * 8, "0123456789ab" * 2
+    texts = [f"{access} {access} {access}", f"{hexadecimal} {assign} {hexadecimal}", f"{assign} {assign} {access}"]
+    spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
+    counts = {r.doc_id: (r.n_assign, r.n_access, r.n_hex) for r in queries.secret_spans(spark, scratch).collect()}
+    assert counts == {0: (0, 3, 0), 1: (1, 0, 2), 2: (2, 1, 0)}
+
+
 def test_benchmark_leaks(spark, folder, documents):
     windows: dict[tuple, set] = {}
     for item in queries.table(spark, folder, "benchmark").collect():
