@@ -113,3 +113,18 @@ def test_categorizer_learns_from_descriptions(spark, tiny, scratch):
     joined = accepted.join(first, "phrase_id")
     hits = joined.filter(F.col("predicted_key") == F.col("label_key")).count()
     assert hits >= 0.7 * joined.count()
+
+
+def test_categorizer_holds_thousands_of_categories(spark, scratch):
+    n = 3000
+    names = [f"{a}{b}{c}" for a in "bcdfghjklmnpqrst" for b in "aeiou" for c in ("ba", "ce", "di", "fo", "gu", *(x + y for x in "klmnpr" for y in "aeiou"), "to", "vi", "xa")][:n]
+    assert len(set(names)) == n
+    # Each category has one description with its own name, made up for the test.
+    rows = spark.createDataFrame([(f"gastei com {name}", name) for name in names], "text string, label_key string")
+    path = os.path.join(scratch, "model")
+    categorizer.save_model(categorizer.train_categorizer(rows), path)
+    phrases = spark.createDataFrame([(i, 1, "expense", f"paguei {name}") for i, name in enumerate(names[::100])],
+                                    "phrase_id long, account_id long, kind string, phrase string")
+    got = {r.phrase_id: r.predicted_key for r in categorizer.predict_categories(categorizer.load_model(path), phrases).collect()}
+    # Names that share a hashed term cannot be told apart.
+    assert len(got) == 30 and sum(got[i] == name for i, name in enumerate(names[::100])) >= 24
