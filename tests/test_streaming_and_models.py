@@ -128,3 +128,19 @@ def test_categorizer_holds_thousands_of_categories(spark, scratch):
     got = {r.phrase_id: r.predicted_key for r in categorizer.predict_categories(categorizer.load_model(path), phrases).collect()}
     # Names that share a hashed term cannot be told apart.
     assert len(got) == 30 and sum(got[i] == name for i, name in enumerate(names[::100])) >= 24
+
+
+def test_stream_state_is_divided_by_cores_not_by_the_batch_setting(spark, tiny, scratch):
+    landing = {"expense": os.path.join(scratch, "landing")}
+    raw.expense_entries(spark, tiny).limit(50).write.parquet(landing["expense"])
+    setting, ckpt = "spark.sql.shuffle.partitions", os.path.join(scratch, "ckpt")
+    before = spark.conf.get(setting)
+    most = 2 * spark.sparkContext.defaultParallelism
+    try:
+        spark.conf.set(setting, most + 9)
+        LS.account_balance_stream(spark, landing, os.path.join(scratch, "out"), ckpt).awaitTermination()
+        assert spark.conf.get(setting) == str(most + 9)
+    finally:
+        spark.conf.set(setting, before)
+    parts = [name for name in os.listdir(os.path.join(ckpt, "state", "0")) if name.isdigit()]
+    assert len(parts) == most
