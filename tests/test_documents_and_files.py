@@ -46,6 +46,21 @@ def test_documents_round_trip(spark, tiny):
     assert sorted(tickers.collect()) == sorted(watch.collect())
 
 
+def test_long_ledgers_are_exported_in_stretches(spark):
+    """A document is put together from texts; no task holds or joins a whole ledger as records."""
+    seqs = [s * 1500 for s in range(40)]
+    exp = spark.createDataFrame([(f"e{s}", 1, s, None, "a", 'A "b"', Decimal("1.50"), None) for s in reversed(seqs)], CLEAN_EXPENSES)
+    inc, sav = spark.createDataFrame([], CLEAN_INCOME), spark.createDataFrame([], CLEAN_SAVINGS)
+    watch = spark.createDataFrame([(1, "B"), (1, "A"), (2, "C")], "account_id long, ticker string")
+    docs = state_documents.export_state_documents(exp, inc, sav, watch)
+    found = {r.account_id: (json.loads(r.document), r.n_expenses, r.n_income, r.n_savings, r.n_tickers) for r in docs.collect()}
+    empty = {"gastos_detalhe_bruto": [], "ganhos_detalhe_bruto": [], "poupancas_detalhe": []}
+    records = [{"id_unico": f"e{s}", "data_lancamento": None, "departamento": 'A "b"', "gasto_total": 1.5, "descricao_original": None} for s in seqs]
+    assert found == {1: ({**empty, "gastos_detalhe_bruto": records, "lista_ativos_acompanhados": ["A", "B"]}, 40, 0, 0, 2),
+                     2: ({**empty, "lista_ativos_acompanhados": ["C"]}, 0, 0, 0, 1)}
+    assert "Join" not in docs._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_invalid_documents_are_quarantined(spark):
     t = datetime.datetime(2024, 1, 1)
     docs = spark.createDataFrame([
