@@ -15,6 +15,8 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerwise.session import fresh_work_dir
+
 SPANS = (1, 3, 6, 12)  # months before the forecast month
 PRACTICE = 6  # months that the weights are learned from
 FEATURES = [f"last_{n}" for n in SPANS]
@@ -64,10 +66,13 @@ def learn_weights(before: DataFrame, month: int) -> list[float]:
 def spending_forecast(expenses: DataFrame, months: list[str]) -> DataFrame:
     """Expected spending in each of ``months`` ('yyyy-MM') per account and category with earlier entries.
 
-    A month's forecasts depend on earlier entries only.  Input: the clean expense ledger.
+    A month's forecasts depend on earlier entries only.  The clean expense
+    ledger is read once: its sums are kept in a table for the weights and the forecasts.
     """
     numbers = {month: month_number(month) for month in months}
-    before = spending_before(expenses, sorted({n - ago for n in numbers.values() for ago in range(PRACTICE + 1)}))
+    sums = fresh_work_dir(expenses.sparkSession, "spending-before")
+    spending_before(expenses, sorted({n - ago for n in numbers.values() for ago in range(PRACTICE + 1)})).write.parquet(sums)
+    before = expenses.sparkSession.read.parquet(sums)
     out = None
     for month, number in numbers.items():
         weights = learn_weights(before, number)

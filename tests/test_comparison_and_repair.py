@@ -11,6 +11,8 @@ import statistics
 from collections import Counter, defaultdict
 from decimal import Decimal
 
+from pyspark.sql import functions as F
+
 from ledgerwise.operators import forecast, repair
 from ledgerwise.operators.comparison import peer_spending_comparison
 from ledgerwise.plans import queries
@@ -58,6 +60,19 @@ def test_forecast_looks_at_earlier_entries_only(spark):
     assert forecast.spending_forecast(dated(spark, rows[:0]), months).count() == 0
 
 
+def test_forecast_reads_the_ledger_once(spark):
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(key):
+        seen.add(1)
+        return key
+
+    ledger = dated(spark, [(i, f"2024-{i:02}-01", "a", 10) for i in range(1, 12)]).withColumn("category_key", counted("category_key"))
+    assert forecast.spending_forecast(ledger, ["2024-12", "2025-01"]).count() == 22
+    assert seen.value == 11
+
+
 def test_forecast_beats_last_month(spark, tiny):
     """Against taking the month before: by account in absolute error, by group in squared error."""
     spent = Counter()
