@@ -442,9 +442,10 @@ def reconcile_state_documents(spark, root):
 def publish_report_tables(spark, root):
     """Write the five export datasets to a fresh folder; return rows per
     (dataset, account)."""
-    tables = {name: globals()[name](spark, root) for name in report_tables.EXPORT_DATASETS}
-    active = account_balance(spark, root).select("account_id")
-    return report_tables.write_report_tables(spark, tables, active,
+    balance = _written(spark, account_balance(spark, root), fresh_work_dir(spark, "report-balance"))
+    tables = {name: reports.totals_summary(balance) if name == "totals_summary" else globals()[name](spark, root)
+              for name in report_tables.EXPORT_DATASETS}
+    return report_tables.write_report_tables(spark, tables, balance.select("account_id"),
                                              fresh_work_dir(spark, "report-tables"))
 
 

@@ -15,13 +15,16 @@ EXPORT_DATASETS = ("transaction_detail", "savings_detail", "category_summary", "
 def write_report_tables(spark: SparkSession, tables: dict[str, DataFrame], active: DataFrame,
                         out_root: str, fmt: str = "parquet") -> DataFrame:
     """Write each dataset for accounts in ``active`` (accounts with at least
-    one clean ledger row) as a new version below ``out_root``; once all five
+    one clean ledger row, found once for all datasets) as a new version below ``out_root``; once all five
     are written the version becomes current, so a re-run replaces what
     :func:`read_report_table` returns without deleting earlier files.
     Returns one row per (dataset, account_id) with the rows written, read
     back from the written files."""
     root = out_root.rstrip("/")
     version = next_version(spark, root)
+    accounts = versioned_path(root, "active_accounts", version)
+    write_new(active.select("account_id"), accounts)
+    active = spark.read.parquet(accounts)
     counts = []
     for name in EXPORT_DATASETS:
         path = versioned_path(root, name, version)

@@ -173,6 +173,22 @@ def test_publish_rerun_replaces_current_version(spark, tiny, scratch):
     assert spark.read.parquet(f"{scratch}/totals_summary/version=1").count() > 4
 
 
+def test_active_accounts_are_found_once(spark, scratch):
+    from ledgerwise.sources import report_tables
+    seen = spark.sparkContext.accumulator(0)
+
+    @F.udf("long")
+    def counted(account):
+        seen.add(1)
+        return account
+
+    rows = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c")], "account_id long, value string")
+    active = spark.createDataFrame([(1,), (2,)], "id long").select(counted("id").alias("account_id"))
+    counts = report_tables.write_report_tables(spark, dict.fromkeys(report_tables.EXPORT_DATASETS, rows), active, scratch)
+    assert sorted(map(tuple, counts.collect())) == sorted((name, a, 1) for name in report_tables.EXPORT_DATASETS for a in (1, 2))
+    assert seen.value == 2
+
+
 def test_new_outputs_never_replace_existing_data(spark, scratch):
     import pytest
     from ledgerwise.sources.storage import write_new, write_once
